@@ -94,7 +94,7 @@ _STAMP = r"^(\d{4}-\d{2}-\d{2})_(\d{2})h(\d{2})\.(\d{2})\.(\d{3})$"
 def parse_session_stamp(stamp: Column) -> Column:
     """Parse ``YYYY-MM-DD_HHhMM.SS.mmm`` (UTC) to a timestamp; null when it does not parse."""
     ok = stamp.rlike(_STAMP)
-    day = F.try_to_date(F.regexp_extract(stamp, _STAMP, 1), F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(F.regexp_extract(stamp, _STAMP, 1), "yyyy-MM-dd")
     hh = F.regexp_extract(stamp, _STAMP, 2).cast("long")
     mi = F.regexp_extract(stamp, _STAMP, 3).cast("long")
     ss = F.regexp_extract(stamp, _STAMP, 4).cast("long")

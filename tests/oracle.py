@@ -35,7 +35,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         ts = pd.Timestamp(v)
         if ts.tzinfo is None:
@@ -56,7 +56,8 @@ def rows_of(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def _sort_key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    return tuple((v is None, str(type(v)), (round(v, 6) if isinstance(v, float) else v)
+                  if v is not None else 0) for v in row)
 
 
 def _close(a, b, tol):

@@ -49,3 +49,36 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.checkpoint`` at the shared folder when it has no folder yet."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd")
+
+
+_SHIPPED_KEY = "spark.trialspark.pyfiles"
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable in Python workers (for pandas UDFs and grouped maps).
+
+    The package is zipped once per session and handed to ``SparkContext.addPyFile``, which
+    copies it to every executor, including executors that join later.
+    """
+    import io
+    import os
+    import tempfile
+    import zipfile
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None or spark.conf.get(_SHIPPED_KEY, "") == "yes":
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(root)))
+    out_dir = tempfile.mkdtemp(prefix="trialspark-pyfiles-")
+    path = os.path.join(out_dir, "trialspark.zip")
+    with open(path, "wb") as fh:
+        fh.write(buf.getvalue())
+    spark.sparkContext.addPyFile(path)
+    spark.conf.set(_SHIPPED_KEY, "yes")

@@ -14,8 +14,9 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="trialspark-tests-")
     session = build_session("local[4]", "trialspark-tests", shuffle_partitions=4,
                             extra={"spark.driver.memory": "4g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
+    if (not session.conf.get("spark.checkpoint.dir", None)
+            and session.sparkContext.getCheckpointDir() is None):
+        session.sparkContext.setCheckpointDir(scratch)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

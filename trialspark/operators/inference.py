@@ -113,7 +113,7 @@ def icc_agreement(df: DataFrame, unit: str, occasion: str, value: str, level: fl
     per_unit = obs.groupBy("_u").agg(F.count(F.lit(1)).alias("_c"), F.avg("_v").alias("_um"))
     complete_units = one_row_join(per_unit, k_total).filter(F.col("_c") == F.col("_k"))
     complete = obs.join(complete_units.select("_u"), "_u", "left_semi")
-    grand = complete.agg(F.count(F.lit(1)).alias("_N"), F.var_samp("_v").alias("_vt"))
+    grand = complete.agg(F.count(F.lit(1)).alias("_rows"), F.var_samp("_v").alias("_vt"))
     units = complete_units.agg(F.count(F.lit(1)).alias("_n"), F.var_samp("_um").alias("_vu"))
     occasions = complete.groupBy("_o").agg(F.avg("_v").alias("_om")).agg(
         F.count(F.lit(1)).alias("k"), F.var_samp("_om").alias("_vo"))
@@ -121,7 +121,7 @@ def icc_agreement(df: DataFrame, unit: str, occasion: str, value: str, level: fl
 
     n = F.col("_n").cast("double")
     k = F.col("k").cast("double")
-    ss_total = (F.col("_N") - 1) * F.col("_vt")
+    ss_total = (F.col("_rows") - 1) * F.col("_vt")
     ss_rows = k * (n - 1) * F.col("_vu")
     ss_cols = n * (k - 1) * F.col("_vo")
     ss_err = ss_total - ss_rows - ss_cols

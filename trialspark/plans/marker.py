@@ -519,3 +519,38 @@ def write_wide_split_scores(spark: SparkSession, base_dir: str, table_dir: str,
     split = marker_split_scores(spark, base_dir, design, seed)
     wide = widen_split_scores(split, file_first_values(lines, ["participant"]), design)
     return publish_version(wide, table_dir)
+
+
+def marker_measure_rows(kept: DataFrame, design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
+    """Each kept trial once per reported measure of its task: file, cell key, measure, value."""
+    choice = None
+    for task, scores in design.scores.items():
+        items = [F.struct(F.lit(display).alias("measure"), F.col(m).cast("double").alias("value"))
+                 for display, m in scores]
+        cond = F.col("task") == F.lit(task)
+        choice = (F.when(cond, F.array(*items)) if choice is None
+                  else choice.when(cond, F.array(*items)))
+    keyed = kept.withColumn("cell_key", cell_key(design)).filter(F.col("cell_key").isNotNull())
+    return keyed.select("row_id", "source_file", "cell_key", F.explode(choice).alias("_s")).select(
+        "row_id", "source_file", "cell_key", "_s.measure", "_s.value")
+
+
+def marker_split_half_reliability(spark: SparkSession, base_dir: str,
+                                  design: MarkerDesign = DEFAULT_DESIGN,
+                                  permutations: int = 5000, seed: int = HALF_SEED) -> DataFrame:
+    """Across-file reliability of every score from permutation split halves within files.
+
+    Each file's rows of a cell are split at random, the two half means are correlated across
+    files per cell key and measure, and the mean correlation and its Spearman-Brown correction
+    over all permutations are reported.
+    """
+    from trialspark.operators.splithalf import SplitHalfSpec, split_half
+
+    rows = marker_measure_rows(kept_marker_trials(spark, base_dir, design), design).withColumn(
+        "_cell", F.lit(0))
+    spec = SplitHalfSpec(score="average", strata_levels=(0,), permutations=permutations,
+                         seed=seed)
+    rel = split_half(rows, ["source_file"], "_cell", "value", "row_id", spec,
+                     groups=["cell_key", "measure"], quantiles=False)
+    return rel.select("cell_key", "measure", F.col("n").alias("n_files"), "splithalf",
+                      "spearman_brown")

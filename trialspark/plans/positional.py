@@ -277,3 +277,28 @@ def scores_csv_export(spark: SparkSession, base_dir: str,
     version = write_positional_scores_csv(spark, base_dir, export_dir, design)
     back = read_scores_csv(spark, version)
     return back.groupBy("Filename").agg(F.count(F.lit(1)).alias("rows_written"))
+
+
+def positional_split_half_reliability(spark: SparkSession, base_dir: str,
+                                      design: PositionalDesign = DEFAULT_DESIGN,
+                                      permutations: int = 5000, seed: int = 1234) -> DataFrame:
+    """Across-file reliability of each of the 23 scores from permutation split halves.
+
+    Within every file and cell the non-missing values of a score's measure are split at random;
+    half means are correlated across files, per score, and averaged over permutations together
+    with their Spearman-Brown correction.
+    """
+    from trialspark.operators.splithalf import SplitHalfSpec, split_half
+
+    kept = kept_positional_trials(spark, base_dir, design).withColumn(
+        "cell_key", positional_cell_key())
+    per_measure = kept.select("row_id", "source_file", "cell_key", F.explode(F.array(*[
+        F.struct(F.concat(F.col("cell_key"), F.lit(" - " + m)).alias("score"),
+                 F.col(src).cast("double").alias("value")) for m, src in MEASURE_SOURCE.items()
+    ])).alias("_s")).select("row_id", "source_file", "_s.score", "_s.value")
+    values = per_measure.filter(F.col("score").isin(*SCORE_COLUMNS) & F.col("value").isNotNull())
+    spec = SplitHalfSpec(score="average", strata_levels=(0,), permutations=permutations,
+                         seed=seed)
+    rel = split_half(values.withColumn("_cell", F.lit(0)), ["source_file"], "_cell", "value",
+                     "row_id", spec, groups=["score"], quantiles=False)
+    return rel.select("score", F.col("n").alias("n_files"), "splithalf", "spearman_brown")

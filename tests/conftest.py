@@ -5,6 +5,7 @@ import tempfile
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
 @pytest.fixture(scope="session")
@@ -13,7 +14,8 @@ def spark():
 
     scratch = tempfile.mkdtemp(prefix="trialspark-tests-")
     session = build_session("local[4]", "trialspark-tests", shuffle_partitions=4,
-                            extra={"spark.driver.memory": "4g"})
+                            extra={"spark.driver.memory": "4g",
+                                   "spark.ui.showConsoleProgress": "false"})
     if (not session.conf.get("spark.checkpoint.dir", None)
             and session.sparkContext.getCheckpointDir() is None):
         session.sparkContext.setCheckpointDir(scratch)

@@ -41,8 +41,9 @@ def exact_half_label(df: DataFrame, strata: Sequence[str], row_id: str, seed: in
 
 
 def number_within(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """1-based position of each row within its group, by the given order."""
-    w = Window.partitionBy(*[qcol(b) for b in by]).orderBy(*[qcol(o) for o in order])
+    """1-based position of each row within its group, by the given order (missing values last)."""
+    w = Window.partitionBy(*[qcol(b) for b in by]).orderBy(
+        *[qcol(o).asc_nulls_last() for o in order])
     return df.withColumn(name, F.row_number().over(w).cast("int"))
 
 

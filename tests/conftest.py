@@ -2,6 +2,10 @@ import os
 import sys
 import tempfile
 
+# Dense reference calculations in the tests run beside the Spark JVM; a single BLAS thread
+# keeps them from contending with it.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")
+
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))

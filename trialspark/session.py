@@ -57,17 +57,29 @@ _SHIPPED_KEY = "spark.trialspark.pyfiles"
 def ship_package(spark: SparkSession | None = None) -> None:
     """Make this package importable in Python workers (for pandas UDFs and grouped maps).
 
-    The package is zipped once per session and handed to ``SparkContext.addPyFile``, which
-    copies it to every executor, including executors that join later.
+    The package is zipped once per session into a fresh folder under the shared folder and
+    handed to ``SparkContext.addPyFile``, which copies it to every executor, including executors
+    that join later.  When the package was already submitted (``spark.submit.pyFiles``) or the
+    shared folder is not a mounted file system, nothing is written: the executors are then
+    expected to have the package installed, as on any cluster that runs it.
     """
     import io
     import os
-    import tempfile
     import zipfile
 
     spark = spark or SparkSession.getActiveSession()
     if spark is None or spark.conf.get(_SHIPPED_KEY, "") == "yes":
         return
+    submitted = spark.sparkContext.getConf().get("spark.submit.pyFiles", "") or ""
+    if "trialspark" in submitted:
+        spark.conf.set(_SHIPPED_KEY, "yes")
+        return
+    target = new_run_dir(spark, "pyfiles")
+    if target.startswith("file:"):
+        target = target[len("file:"):]
+    if "://" in target:
+        spark.conf.set(_SHIPPED_KEY, "yes")
+        return
     root = os.path.dirname(os.path.abspath(__file__))
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
@@ -76,8 +88,8 @@ def ship_package(spark: SparkSession | None = None) -> None:
                 if name.endswith(".py"):
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.relpath(path, os.path.dirname(root)))
-    out_dir = tempfile.mkdtemp(prefix="trialspark-pyfiles-")
-    path = os.path.join(out_dir, "trialspark.zip")
+    os.makedirs(target, exist_ok=True)
+    path = os.path.join(target, "trialspark.zip")
     with open(path, "wb") as fh:
         fh.write(buf.getvalue())
     spark.sparkContext.addPyFile(path)

@@ -156,7 +156,8 @@ def marker_harmonized_trials(spark: SparkSession, base_dir: str,
 
 def harmonize_marker_lines(lines: DataFrame, design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
     participants = file_first_values(lines, ["participant"])
-    labelled = label_marker_lines(distinct_lines(lines), design).filter(F.col("task").isNotNull())
+    labelled = label_marker_lines(distinct_lines(lines, unit="source_file"), design).filter(
+        F.col("task").isNotNull())
     out = labelled.join(participants, "source_file", "left")
     return out.select("row_id", "source_file", "row_pos", "participant", "task",
                       *design.measure_names, *design.factor_names,
@@ -175,7 +176,8 @@ def deleted_by_rules(design: MarkerDesign) -> Column:
 
 def flag_marker_trials(trials: DataFrame, design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
     """Per-measure outlier flags from file-and-task moments, plus the rule's ``deleted`` flag."""
-    flagged = flag_outliers(trials, ["source_file", "task"], design.measure_names, design.k_sd)
+    flagged = flag_outliers(trials, ["source_file", "task"], design.measure_names, design.k_sd,
+                            small_groups=True)
     return flagged.withColumn("deleted", deleted_by_rules(design))
 
 
@@ -187,7 +189,8 @@ def kept_marker_trials(spark: SparkSession, base_dir: str,
 
 
 def kept_from_lines(lines: DataFrame, design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
-    labelled = label_marker_lines(distinct_lines(lines), design).filter(F.col("task").isNotNull())
+    labelled = label_marker_lines(distinct_lines(lines, unit="source_file"), design).filter(
+        F.col("task").isNotNull())
     return flag_marker_trials(labelled, design).filter(~F.col("deleted"))
 
 
@@ -263,7 +266,7 @@ def marker_cell_summary(spark: SparkSession, base_dir: str,
 def marker_unlabelled_rows(spark: SparkSession, base_dir: str,
                            design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
     """Lines with no task marker or with several, for quarantine, with the reason."""
-    lines = distinct_lines(read_marker_lines(spark, base_dir, design))
+    lines = distinct_lines(read_marker_lines(spark, base_dir, design), unit="source_file")
     n = count_filled(design.marker_columns)
     return (lines.select("row_id", "source_file", "row_pos", n.cast("int").alias("n_markers"))
             .filter(F.col("n_markers") != 1)
@@ -275,7 +278,8 @@ def marker_outlier_flags(spark: SparkSession, base_dir: str,
                          design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
     """Each labelled line's outlier flag on every measure and whether its task rule deletes it."""
     lines = read_marker_lines(spark, base_dir, design)
-    labelled = label_marker_lines(distinct_lines(lines), design).filter(F.col("task").isNotNull())
+    labelled = label_marker_lines(distinct_lines(lines, unit="source_file"), design).filter(
+        F.col("task").isNotNull())
     flagged = flag_marker_trials(labelled, design)
     return flagged.select("row_id", "source_file", "task",
                           *[f"flag_{m}" for m in design.measure_names], "deleted")
@@ -287,7 +291,7 @@ def marker_file_participant(spark: SparkSession, base_dir: str,
     lines = read_marker_lines(spark, base_dir, design, extra=["received_at"])
     first = file_first_values(lines, ["participant"])
     received = lines.groupBy("source_file").agg(F.min("received_at").alias("first_received"))
-    labelled = label_marker_lines(distinct_lines(lines), design)
+    labelled = label_marker_lines(distinct_lines(lines, unit="source_file"), design)
     counts = labelled.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_lines"),
         *[F.sum((F.col("task") == F.lit(task)).cast("long")).alias(f"n_{task.lower()}")
@@ -356,9 +360,10 @@ def marker_scores_by_participant(spark: SparkSession, base_dir: str,
 def marker_trial_positions(spark: SparkSession, base_dir: str,
                            design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
     """Each line's rank in its file as loaded, and among the file's kept trials."""
-    lines = distinct_lines(read_marker_lines(spark, base_dir, design))
+    lines = distinct_lines(read_marker_lines(spark, base_dir, design), unit="source_file")
     labelled = label_marker_lines(lines, design)
-    flagged = flag_outliers(labelled, ["source_file", "task"], design.measure_names, design.k_sd)
+    flagged = flag_outliers(labelled, ["source_file", "task"], design.measure_names, design.k_sd,
+                            small_groups=True)
     kept = F.col("task").isNotNull() & ~deleted_by_rules(design)
     marked = flagged.withColumn("_kept", kept)
     order = [F.col("row_pos"), F.col("row_id")]
@@ -419,7 +424,7 @@ def approx_rt_quantiles(spark: SparkSession, base_dir: str,
     so memory does not grow with the number of trials.
     """
     lines = read_marker_lines(spark, base_dir, design)
-    trials = label_marker_lines(distinct_lines(lines), design).filter(
+    trials = label_marker_lines(distinct_lines(lines, unit="source_file"), design).filter(
         F.col("task").isNotNull() & F.col("rt").isNotNull())
     q = F.percentile_approx("rt", [0.5, 0.9, 0.99], accuracy)
     return trials.groupBy("task").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(

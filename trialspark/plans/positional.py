@@ -115,12 +115,13 @@ def label_positional_lines(lines: DataFrame, design: PositionalDesign = DEFAULT_
 
 def positional_trials(lines: DataFrame, design: PositionalDesign = DEFAULT_DESIGN) -> DataFrame:
     """Distinct labelled lines (those inside a task range)."""
-    return label_positional_lines(distinct_lines(lines), design).filter(F.col("task").isNotNull())
+    return label_positional_lines(distinct_lines(lines, unit="source_file"), design).filter(
+        F.col("task").isNotNull())
 
 
 def flag_positional_trials(trials: DataFrame, design: PositionalDesign = DEFAULT_DESIGN) -> DataFrame:
     """RT moments per file and task, the outlier flag and the exclusion decision."""
-    flagged = with_group_moments(trials, ["source_file", "task"], ["rt"])
+    flagged = with_group_moments(trials, ["source_file", "task"], ["rt"], small_groups=True)
     flagged = flagged.withColumnRenamed("rt_mean", "task_mean").withColumnRenamed("rt_sd", "task_sd")
     outlier = outlier_flag(F.col("rt"), F.col("task_mean"), F.col("task_sd"), design.k_sd)
     bad = F.col("rt").isNull() | outlier
@@ -237,7 +238,7 @@ def positional_file_quality(spark: SparkSession, base_dir: str, last_task_line:
     first = file_first_values(lines, ["participant"])
     raw = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_rows"),
                                            F.min("received_at").alias("first_received"))
-    distinct = distinct_lines(lines).groupBy("source_file").agg(
+    distinct = distinct_lines(lines, unit="source_file").groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_lines"), F.max("row_pos").alias("max_pos"),
         F.sum((F.col("row_pos") > last_task_line).cast("long")).alias("trailing"))
     out = raw.join(distinct, "source_file").join(first, "source_file")
@@ -250,7 +251,7 @@ def positional_file_quality(spark: SparkSession, base_dir: str, last_task_line:
 def obw_relative_error(spark: SparkSession, base_dir: str,
                        design: PositionalDesign = DEFAULT_DESIGN) -> DataFrame:
     """Signed relative error of chosen against true separation on every OBW line (a fraction)."""
-    lines = distinct_lines(read_positional_lines(spark, base_dir))
+    lines = distinct_lines(read_positional_lines(spark, base_dir), unit="source_file")
     lo, hi = next((lo, hi) for t, lo, hi in design.ranges if t == "OBW")
     return lines.filter(F.col("row_pos").between(lo, hi)).select(
         "row_id", "source_file", "subcond",

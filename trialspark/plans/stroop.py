@@ -54,7 +54,7 @@ def read_session_lines(spark: SparkSession, base_dir: str, extra: list[str] | No
                        ) -> DataFrame:
     """Distinct session lines (one per row_id) with the columns the analyses read."""
     cols = _RAW + [c for c in (extra or []) if c not in _RAW]
-    return distinct_lines(read_table(spark, base_dir, SESSION_TRIALS, cols))
+    return distinct_lines(read_table(spark, base_dir, SESSION_TRIALS, cols), unit="file_name")
 
 
 def tag_trials(lines: DataFrame) -> DataFrame:

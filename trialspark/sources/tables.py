@@ -29,11 +29,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     return df
 
 
-def distinct_lines(df: DataFrame, key: str = "row_id") -> DataFrame:
+def distinct_lines(df: DataFrame, key: str = "row_id", unit: str | None = None) -> DataFrame:
     """One row per ``key``.
 
-    Copies of a line are identical, so any copy will do.  The de-duplication is a hash
-    aggregate: copies collapse inside each map task before the shuffle, so even a line repeated
-    across a large share of the table costs one row per task on the wire.
+    The stored tables promise that lines equal in ``key`` are whole-row copies, so removing
+    copies is a plain ``distinct()``: a hash aggregate on the line's columns.  With ``unit``
+    (the run-file column) the lines are first shuffled by file; the de-duplication then needs
+    no shuffle of its own, and every later per-file step (outlier moments over a file's task
+    block, cell summaries, positions within the file) finds its rows already in place, so a
+    study's whole scoring plan moves the table across the network once.  A file is a few hundred
+    lines, so partitioning by file stays even whatever codes or studies dominate the data.
     """
-    return df.dropDuplicates([key])
+    if unit is not None:
+        df = df.repartition(F.col(f"`{unit}`"))
+    return df.distinct()

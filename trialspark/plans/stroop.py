@@ -34,20 +34,27 @@ TRIAL_COLUMNS = ["row_id", "subject", "session", "block", "trial", "condition",
 
 def base_name(path: Column) -> Column:
     """The last path component of a file name."""
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.substring_index(path, "/", -1)
+
+
+def _fits(name: Column) -> Column:
+    return name.rlike(FILE_PATTERN)
 
 
 def subject_of(path: Column) -> Column:
-    """Subject code from a session file name; null when the name does not fit the pattern."""
+    """Subject code from a session file name; null when the name does not fit the pattern.
+
+    A fitting name is ``stroop_`` + subject + ``_<digit>.csv``, so once the pattern is checked
+    the subject is plain substring arithmetic (one regular expression per line, not three).
+    """
     name = base_name(path)
-    return F.when(name.rlike(FILE_PATTERN), F.regexp_extract(name, FILE_PATTERN, 1))
+    return F.when(_fits(name), name.substr(F.lit(8), F.length(name) - F.lit(13)))
 
 
 def session_of(path: Column) -> Column:
     """Session number (1 or 2) from a session file name; null when the name does not fit."""
     name = base_name(path)
-    return F.when(name.rlike(FILE_PATTERN),
-                  F.regexp_extract(name, FILE_PATTERN, 2).cast("int"))
+    return F.when(_fits(name), name.substr(F.length(name) - F.lit(4), F.lit(1)).cast("int"))
 
 
 def read_session_lines(spark: SparkSession, base_dir: str, extra: list[str] | None = None
@@ -70,8 +77,15 @@ def tag_trials(lines: DataFrame) -> DataFrame:
 
 
 def session_trials(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean trial table: one row per distinct line of a well-named session file."""
-    return tag_trials(read_session_lines(spark, base_dir))
+    """The clean trial table: one row per distinct line of a well-named session file.
+
+    Lines are tagged first and de-duplicated while shuffled by subject, so every later step
+    keyed by subject (effects per subject and session, cell summaries, subject windows, model
+    sums) finds its rows in place and the trial table crosses the network once.  A subject has
+    at most two files of a few hundred lines, so the partitions stay even.
+    """
+    raw = read_table(spark, base_dir, SESSION_TRIALS, _RAW)
+    return distinct_lines(tag_trials(raw), unit="subject")
 
 
 def badly_named_files(lines: DataFrame) -> DataFrame:

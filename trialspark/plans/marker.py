@@ -512,16 +512,27 @@ def write_wide_scores(spark: SparkSession, base_dir: str, table_dir: str,
 
     A rerun publishes a newer version that replaces the old one for every reader; nothing is
     deleted.  Returns the version folder.
+
+    Widening needs the column list and the filled-column check before the pivot, and each is a
+    job; the long scores are therefore written once under the shared folder and all three read
+    that small copy, so the trials are scanned and cleaned once.
     """
-    wide = widen_scores(marker_participant_scores(spark, base_dir, design), design)
-    return publish_version(wide, table_dir)
+    long_scores = _written(spark, marker_participant_scores(spark, base_dir, design), "scores")
+    return publish_version(widen_scores(long_scores, design), table_dir)
+
+
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a fresh run folder under the shared folder and read back."""
+    from trialspark.session import new_run_dir
+
+    return spark.read.parquet(publish_version(df, f"{new_run_dir(spark, 'wide')}/{name}"))
 
 
 def write_wide_split_scores(spark: SparkSession, base_dir: str, table_dir: str,
                             design: MarkerDesign = DEFAULT_DESIGN, seed: int = HALF_SEED) -> str:
     """Publish the wide split-half table (all `` s1`` columns first) as a new version."""
     lines = read_marker_lines(spark, base_dir, design)
-    split = marker_split_scores(spark, base_dir, design, seed)
+    split = _written(spark, marker_split_scores(spark, base_dir, design, seed), "split_scores")
     wide = widen_split_scores(split, file_first_values(lines, ["participant"]), design)
     return publish_version(wide, table_dir)
 

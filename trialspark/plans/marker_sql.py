@@ -50,12 +50,12 @@ flagged AS (
     coalesce(error_degrees >= ed_m + 3 * ed_s OR error_degrees <= ed_m - 3 * ed_s, false)
       AS flag_error_degrees
   FROM trials t JOIN moments m USING (source_file, task)),
-judged AS (
+decided AS (
   SELECT *, CASE WHEN task = 'Navon' THEN flag_rt WHEN task = 'OBW' THEN flag_accuracy
                  WHEN task = 'Orientation' THEN flag_overestimation
                  WHEN task = 'Size' THEN flag_error_degrees ELSE false END AS deleted
   FROM flagged),
-kept AS (SELECT * FROM judged WHERE NOT deleted),
+kept AS (SELECT * FROM decided WHERE NOT deleted),
 cells AS (
   SELECT source_file, task, congruence, report, subcond, count(*) AS n_rows,
     avg(rt) AS mean_rt, avg(accuracy) AS mean_accuracy,
@@ -91,7 +91,7 @@ FROM labelled WHERE markers <> 1
 MARKER_OUTLIER_FLAGS_SQL = _LINES + """
 SELECT row_id, source_file, task, flag_rt, flag_accuracy, flag_overestimation,
        flag_error_degrees, deleted
-FROM judged
+FROM decided
 """
 
 MARKER_PARTICIPANT_SCORES_SQL = _LINES + "SELECT * FROM scores"

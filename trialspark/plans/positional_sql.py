@@ -34,7 +34,7 @@ flagged AS (
   SELECT t.*, task_mean, task_sd,
     coalesce(rt >= task_mean + 3 * task_sd OR rt <= task_mean - 3 * task_sd, false) AS outlier
   FROM trials t JOIN moments USING (source_file, task)),
-judged AS (
+decided AS (
   SELECT *, coalesce((rt IS NULL OR outlier) AND task <> 'OBW', false) AS deleted FROM flagged),
 kept AS (
   SELECT *,
@@ -43,7 +43,7 @@ kept AS (
                       || coalesce(CAST(cue_focus AS VARCHAR), 'NA')
       WHEN 'OBW' THEN 'OBW - ' || coalesce(subcond, 'NA')
       WHEN 'Faces' THEN 'Faces' WHEN 'CRA' THEN 'CRA' END AS cell_key
-  FROM judged WHERE NOT deleted)
+  FROM decided WHERE NOT deleted)
 """
 
 POSITIONAL_HARMONIZED_TRIALS_SQL = _LINES + """
@@ -52,7 +52,7 @@ SELECT row_id, source_file, row_pos, task, rt, accuracy, response, overestimatio
 """
 
 POSITIONAL_OUTLIER_FLAGS_SQL = _LINES + """
-SELECT row_id, source_file, task, task_mean, task_sd, outlier, deleted FROM judged
+SELECT row_id, source_file, task, task_mean, task_sd, outlier, deleted FROM decided
 """
 
 POSITIONAL_CELL_SUMMARY_SQL = _LINES + """

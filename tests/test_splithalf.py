@@ -97,3 +97,18 @@ def test_exact_half_label_counts_and_stability(spark):
     labels_one = {r.row_id: r.half for r in one.collect()}
     labels_two = {r.row_id: r.half for r in two.collect()}
     assert labels_one == labels_two
+
+
+@pytest.mark.parametrize("m", [2, 3, 24, 255, 300])
+@pytest.mark.parametrize("order", ["random", "md5"])
+def test_permutation_blocks_keep_the_draws(monkeypatch, m, order):
+    from trialspark.operators import splithalf
+
+    spec = SplitHalfSpec(permutations=40 if order == "random" else 6, order=order)
+    rids = np.arange(100, 100 + m)
+    whole = splithalf._permutation_matrix(spec, 77, 1, rids)
+    monkeypatch.setattr(splithalf, "MAX_BLOCK_ENTRIES", 7 * m)
+    blocked = splithalf._permutation_matrix(spec, 77, 1, rids)
+    assert whole.shape == (spec.permutations, m)
+    assert (np.sort(whole, axis=1) == np.arange(m)).all()
+    assert (whole == blocked).all()

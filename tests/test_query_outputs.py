@@ -91,3 +91,37 @@ def test_stratified_half_sample_sizes(spark, odd_dir):
     assert sample["row_id"].is_unique
     trials = stroop.session_trials(spark, odd_dir).count()
     assert len(sample) == trials
+
+
+def _effects(spark, base):
+    return stroop.stroop_effect_scores(spark, base).toPandas()
+
+
+def test_effect_t_test_against_numpy(spark, small_dir):
+    got = stroop.effect_t_test(spark, small_dir).toPandas().set_index("session")
+    effects = _effects(spark, small_dir)
+    for session, grp in effects.groupby("session"):
+        x = grp["effect"].dropna().to_numpy()
+        n, mean, sd = len(x), x.mean(), x.std(ddof=1)
+        row = got.loc[session]
+        assert np.isclose(row["estimate"], mean, rtol=1e-9)
+        assert np.isclose(row["statistic"], mean / (sd / np.sqrt(n)), rtol=1e-9)
+        assert row["df"] == n - 1
+        assert row["conf_low"] < mean < row["conf_high"]
+        assert np.isclose(row["conf_high"] - mean, mean - row["conf_low"], rtol=1e-9)
+        assert (row["p_value"] < 0.05) == (row["conf_low"] > 0 or row["conf_high"] < 0)
+
+
+def test_retest_correlation_against_numpy(spark, small_dir):
+    row = stroop.retest_correlation_test(spark, small_dir).first().asDict()
+    wide = _effects(spark, small_dir).pivot(index="subject", columns="session",
+                                            values="effect").dropna()
+    x, y = wide[1].to_numpy(), wide[2].to_numpy()
+    n = len(x)
+    r = np.corrcoef(x, y)[0, 1]
+    assert np.isclose(row["estimate"], r, rtol=1e-9)
+    assert row["df"] == n - 2
+    assert np.isclose(row["statistic"], r * np.sqrt((n - 2) / (1 - r * r)), rtol=1e-9)
+    half = 1.959963984540054 / np.sqrt(n - 3)   # standard normal 97.5% point
+    assert np.isclose(row["conf_low"], np.tanh(np.arctanh(r) - half), rtol=1e-7)
+    assert np.isclose(row["conf_high"], np.tanh(np.arctanh(r) + half), rtol=1e-7)

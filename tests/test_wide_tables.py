@@ -36,3 +36,13 @@ def test_wide_split_scores_order(spark, small_dir):
     assert halves == sorted(halves), "every s1 column comes before every s2 column"
     files = marker.read_marker_lines(spark, small_dir).select("source_file").distinct().count()
     assert got.count() <= files
+
+
+def test_registered_wide_tables(spark, small_dir):
+    wide = marker.marker_scores_wide(spark, small_dir)
+    scored = marker.marker_participant_scores(spark, small_dir).select("source_file").distinct()
+    assert wide.columns[:2] == ["source_file", "participant"]
+    assert wide.count() == scored.count()
+    split = marker.marker_split_scores_wide(spark, small_dir)
+    assert split.columns[:2] == ["source_file", "participant"]
+    assert all(c.endswith((" s1", " s2")) for c in split.columns[2:])

@@ -537,6 +537,30 @@ def write_wide_split_scores(spark: SparkSession, base_dir: str, table_dir: str,
     return publish_version(wide, table_dir)
 
 
+def marker_scores_wide(spark: SparkSession, base_dir: str,
+                       design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
+    """The body-map score table as published: one row per run file with its participant and a
+    ``<cell> - <measure>`` column for every score some file fills, in task and level order.
+
+    The table is written as a fresh version under the shared folder and read back.
+    """
+    from trialspark.session import new_run_dir
+
+    table_dir = f"{new_run_dir(spark, 'marker_scores_wide')}/table"
+    return spark.read.parquet(write_wide_scores(spark, base_dir, table_dir, design))
+
+
+def marker_split_scores_wide(spark: SparkSession, base_dir: str,
+                             design: MarkerDesign = DEFAULT_DESIGN,
+                             seed: int = HALF_SEED) -> DataFrame:
+    """The split-half score table as published: one row per run file, every `` s1`` column
+    before every `` s2`` column, written as a fresh version under the shared folder."""
+    from trialspark.session import new_run_dir
+
+    table_dir = f"{new_run_dir(spark, 'marker_split_scores_wide')}/table"
+    return spark.read.parquet(write_wide_split_scores(spark, base_dir, table_dir, design, seed))
+
+
 def marker_measure_rows(kept: DataFrame, design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
     """Each kept trial once per reported measure of its task: file, cell key, measure, value."""
     choice = None

@@ -29,10 +29,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     return df
 
 
-def distinct_lines(df: DataFrame, key: str = "row_id", unit: str | None = None) -> DataFrame:
-    """One row per ``key``.
+def distinct_lines(df: DataFrame, unit: str | None = None) -> DataFrame:
+    """One row per line (per ``row_id``).
 
-    The stored tables promise that lines equal in ``key`` are whole-row copies, so removing
+    The stored tables promise that lines equal in ``row_id`` are whole-row copies, so removing
     copies is a plain ``distinct()``: a hash aggregate on the line's columns.  With ``unit``
     (the run-file column) the lines are first shuffled by file; the de-duplication then needs
     no shuffle of its own, and every later per-file step (outlier moments over a file's task

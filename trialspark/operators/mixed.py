@@ -232,12 +232,25 @@ class MixedFit:
         return cov
 
 
+# Groups per partition of the checkpointed sums table.  Every optimiser step is a job over this
+# table, and a group is one small row, so a partition per hundred thousand groups keeps each job's
+# task count proportional to the data rather than to the shuffle that built it.
+GROUPS_PER_PARTITION = 100_000
+
+
+def _compact(groups: DataFrame) -> DataFrame:
+    """Merge the checkpointed per-group rows into as few partitions as their count needs."""
+    wanted = max(1, -(-groups.count() // GROUPS_PER_PARTITION))
+    current = groups.rdd.getNumPartitions()
+    return groups.coalesce(wanted) if wanted < current else groups
+
+
 def fit_mixed(df: DataFrame, spec: MixedSpec, max_iter: int = 60) -> MixedFit:
     """Fit the model by REML (see the module notes for the plan)."""
     spark = df.sparkSession
     ship_package(spark)
     ensure_checkpoint_dir(spark)
-    groups = group_cross_products(df, spec).checkpoint(eager=True)
+    groups = _compact(group_cross_products(df, spec).checkpoint(eager=True))
     q, p = len(spec.random), len(spec.fixed)
     pw = p + 1
     schema = ", ".join(["cand int", "logdet double", "n bigint"]

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from trialspark.llm.tables import add_columns, texts
 
-#: A worker forgets its counts by word beyond this many, so that its memory stays bounded.
-REMEMBERED = 500_000
+#: A worker keeps the counts of so many words, the first it meets; it counts others each time anew.
+REMEMBERED = 1_000_000
 
 
 def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
@@ -57,6 +57,7 @@ class WordCounts(dict):
         self._ranks = {(a, b): rank for rank, (a, b) in enumerate(pairs)}
         self._suffix = spec["model"].get("end_of_word_suffix") or ""
         special = [re.escape(t["content"]) for t in spec["added_tokens"]]
+        self._words: dict[str, int] = {}
         self._special = re.compile("|".join(sorted(special, key=len, reverse=True)) or r"(?!)")
 
     def __missing__(self, stretch: str) -> int:
@@ -64,13 +65,19 @@ class WordCounts(dict):
         count = len(parts) - 1
         for part in parts:
             for word, _ in self._split(self._normalize(part)) if part else ():
-                count += merged_length([*word[:-1], word[-1] + self._suffix], self._ranks)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(stretch) <= 64:
-            self[stretch] = count
+                found = self._words.get(word)
+                if found is None:
+                    found = merged_length([*word[:-1], word[-1] + self._suffix], self._ranks)
+                    self._keep(self._words, word, found)
+                count += found
+        self._keep(self, stretch, count)
         return count
 
+    @staticmethod
+    def _keep(counts: dict[str, int], text: str, count: int) -> None:
+        if len(text) <= 64 and len(counts) < REMEMBERED:
+            counts[text] = count
+
 
 _counts: dict[str, WordCounts] = {}
 

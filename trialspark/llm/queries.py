@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialspark.llm import mixing, quality, token_counts, url_filter
+from trialspark.llm import (embedding_dedup, line_dedup, mixing, packing, passage_dedup, quality, sharding, simhash,
+                            token_counts, url_filter)
 from trialspark.sources.tables import read_table
 
 SITE_RULES = (
@@ -52,3 +53,42 @@ def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = read_table(spark, base_dir, "pages", ["page_id", "url"])
     rules = [*SITE_RULES, *map(url_filter.word_rule, PAGE_WORDS)]
     return url_filter.judge_urls(pages, rules).drop("url")
+
+
+def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which lines of every document repeat another line, exactly or nearly."""
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    found = line_dedup.repeated_lines(docs)
+    return found.select("doc_id", "n_lines", F.size("removed").alias("n_removed"), "removed")
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's fingerprint and group of near-duplicates."""
+    return simhash.near_duplicates(read_table(spark, base_dir, "documents", ["doc_id", "text"]))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of every document lies in the training sequences, with a checksum of its ids."""
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    pieces = packing.pack(docs, tokenizer_file())
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words every document loses to passages of 35 words that repeat, and a digest of the rest."""
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    return passage_dedup.without_repeated_passages(docs).drop("kept")
+
+
+def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector's links to near-duplicates of its label, and the group it belongs to."""
+    vectors = read_table(spark, base_dir, "embeddings", ["vec_id", "embedding", "label"])
+    return embedding_dedup.near_duplicate_vectors(vectors)
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's place in 24 shards of equally many rows."""
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    found = sharding.shard_documents(docs, shards=24)
+    return found.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))

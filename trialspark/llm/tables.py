@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -77,3 +79,35 @@ def add_columns(df: DataFrame, schema: str, make: Callable[[pa.RecordBatch], dic
 def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """The batch's texts, with null as the empty text."""
     return [t or "" for t in batch.column(column).to_pylist()]
+
+
+def running_starts(df: DataFrame, order: list[str], size: str) -> DataFrame:
+    """Add ``first``: the sum of ``size`` over all rows that come earlier by ``order``.
+
+    Rows are range-partitioned and summed within their partition; one number per partition then places
+    the partitions behind each other.
+    """
+    ship_package(df.sparkSession)
+    fields = df.select("*", F.lit(0).alias("part"), F.lit(0).cast("long").alias("first")).schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, total = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            ends = total + batch.column(size).to_numpy().cumsum()
+            starts = ends - batch.column(size).to_numpy()
+            total = int(ends[-1]) if len(ends) else total
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(np.full(len(ends), part, np.int32)), pa.array(starts, pa.int64())],
+                names=fields.fieldNames())
+
+    ranged = (df.repartitionByRange(wide_enough(df.sparkSession), *order).sortWithinPartitions(*order)
+              .mapInArrow(run, fields))
+    placed = saved(ranged, "starts")
+    totals = {r["part"]: r["total"] for r in placed.groupBy("part").agg(F.sum(size).alias("total")).collect()}
+    bases, base = [], 0
+    for part in sorted(totals):
+        bases.append((part, base))
+        base += totals[part]
+    before = df.sparkSession.createDataFrame(bases, "_part int, _base long")
+    return (placed.join(F.broadcast(before), F.col("part") == F.col("_part"))
+            .withColumn("first", F.col("first") + F.col("_base")).drop("part", "_part", "_base"))

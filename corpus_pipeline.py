@@ -8,6 +8,7 @@ written to the shared folder, so a lost executor costs no more than the stage at
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trialspark.llm import line_dedup, mixing, packing, quality, simhash
 from trialspark.llm.queries import tokenizer_file
@@ -23,8 +24,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Take lines out of texts that repeat another line."""
-    return line_dedup.without_repeated_lines(docs)
+    """Take lines out of texts that repeat another line, and count the characters left."""
+    return line_dedup.without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -118,7 +118,9 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, leaf: int =
             if not near.any():
                 continue
             i, j = np.nonzero(np.triu(near))
-            link(parent, a + i, a + j)
+            own = np.arange(b - a)
+            link(own, i, j)
+            parent[a:b] = a + own
             earlier = table.column("earlier").slice(a, b - a).to_pylist()
             seen = {leaf: n for n, leaf in enumerate({leaf for e in earlier for leaf in e})}
             member = np.zeros((b - a, len(seen) + 1), np.float32)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialspark.llm.tables import map_batches, row_key, saved, texts
-from trialspark.llm.unions import components, link_runs, map_runs, split_large
+from trialspark.llm.unions import components, link, map_runs, split_large
 
 #: Characters in a shingle; bands, and minima in each.  At similarity 0.8 a pair shares a band with
 #: probability 0.998.  A corpus a hundred times larger needs one more minimum to a band.
@@ -66,31 +66,54 @@ def _banded(batch: pa.RecordBatch) -> dict:
     return {"band": bands, "line": np.repeat(np.array(ids, dtype=np.uint64).view(np.int64), BANDS)}
 
 
-def _similar(least: float):
-    def compare(rows: pa.Table) -> dict:
-        line = rows.column("line").to_numpy()
-        sets = [{t[i:i + SHINGLE] for i in range(len(t) - SHINGLE + 1)} for t in rows.column("words").to_pylist()]
+def similar_pairs(lines: list[str], least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all pairs whose shingle sets have a Jaccard similarity of ``least`` or more.
+
+    Sets become rows of a matrix with a column per shingle that two lines share, so that matrix products
+    count what all pairs have in common.
+    """
+    number: dict[str, int] = {}
+    sets = [{t[i:i + SHINGLE] for i in range(len(t) - SHINGLE + 1)} for t in lines]
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    columns = np.fromiter((number.setdefault(s, len(number)) for each in sets for s in each), np.int64, sizes.sum())
+    rows = np.repeat(np.arange(len(sets)), sizes)
+    shared = np.bincount(columns, minlength=1) > 1
+    rows, columns = rows[shared[columns]], (shared.cumsum() - 1)[columns[shared[columns]]]
+    order = columns.argsort(kind="stable")
+    rows, columns = rows[order], columns[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(shared.sum()), 2048):
+        part = slice(*np.searchsorted(columns, (start, start + 2048)))
+        holds = np.zeros((len(sets), min(2048, int(shared.sum()) - start)), np.float32)
+        holds[rows[part], columns[part] - start] = 1
+        common += holds @ holds.T
+    return np.nonzero(np.triu((common > 0) & (common >= least * (sizes[:, None] + sizes - common)), 1))
 
-        def close(i: np.ndarray, j: np.ndarray) -> np.ndarray:
-            both = [(sets[a], sets[b]) for a, b in zip(i.tolist(), j.tolist())]
-            return np.fromiter((min(len(a), len(b)) >= least * max(len(a), len(b))
-                                and (n := len(a & b)) >= least * (len(a) + len(b) - n) for a, b in both),
-                               bool, len(both))
 
-        root = link_runs(rows.column("group").to_numpy(), close)
+def _similar(least: float):
+    def compare(rows: pa.Table) -> dict:
+        line, groups = rows.column("line").to_numpy(), rows.column("group").to_numpy()
+        root = np.arange(len(line))
+        edges = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1], True]).tolist()
+        for a, b in zip(edges, edges[1:]):
+            if b - a > 1:
+                i, j = similar_pairs(rows.column("words").slice(a, b - a).to_pylist(), least)
+                own = np.arange(b - a)
+                link(own, i, j)
+                root[a:b] = a + own
         linked = np.flatnonzero(root != np.arange(len(root)))
         return {"a": line[linked], "b": line[root[linked]]}
 
     return compare
 
 
-def repeated_lines(docs: DataFrame, least: float = 0.8, most: int = 4096) -> DataFrame:
+def repeated_lines(docs: DataFrame, least: float = 0.8, most: int = 2048) -> DataFrame:
     """``key``, ``doc_id``, ``n_lines`` and ``removed``: the line numbers, from 0, that repeat another line.
 
     Lines end at ``\\n``.  Two are linked if they are equal, or if their sets of nine-character shingles have
     a Jaccard similarity of at least ``least``.  Of each group of linked lines the first stays, in the order
-    of document id and line number.  Lines that agree on a whole band of MinHash minima become
-    neighbours in a chain; the texts of every chained group meet once, and exact similarity decides
+    of document id and line number.  Lines that agree on a whole band of MinHash minima are
+    candidates; the texts of every connected group of them meet once, and exact similarity decides
     which are linked.  Groups of over ``most`` lines are dealt out in blocks.
 
     Lines of white space are never removed.  Lines shorter than a shingle have only equal copies.  A null text
@@ -98,9 +121,8 @@ def repeated_lines(docs: DataFrame, least: float = 0.8, most: int = 4096) -> Dat
     """
     docs = docs.select("doc_id", "text")
     bands = map_batches(docs, "band long, line long", _banded)
-    before = F.lag("line").over(Window.partitionBy("band").orderBy("line"))
-    chained = bands.withColumn("a", before).where("a != line").select("a", F.col("line").alias("b"))
-    groups = components(chained)
+    lowest = F.min("line").over(Window.partitionBy("band"))
+    groups = components(bands.withColumn("a", lowest).where("a != line").select("a", F.col("line").alias("b")))
 
     lines = (docs.select(row_key("doc_id", "text").alias("key"), "doc_id",
                          F.posexplode(F.split("text", "\n", -1)).alias("number", "words"))

@@ -225,12 +225,8 @@ def test_exact_quantiles_match_numpy(spark):
     assert np.allclose(got, np.quantile(x, [0.0, 0.25, 0.5, 0.75, 1.0]), rtol=0, atol=1e-12)
 
 
-def test_exact_quantiles_bracketing_path(spark):
-    from trialspark.operators.quantiles import kth_smallest
-
-    rng = np.random.default_rng(4)
-    x = rng.normal(size=5000)
+@pytest.mark.parametrize("x", [np.full(3000, 2.5), np.repeat([1.0, 2.0, 7.0], [2000, 1, 999])])
+def test_exact_quantiles_of_tied_columns(spark, x):
     df = spark.createDataFrame([(float(v),) for v in x], "v double").repartition(4)
-    ordered = np.sort(x)
-    for k in (0, 17, 2500, 4999):
-        assert kth_smallest(df, "v", k, small=200) == ordered[k]
+    probs = [0.0, 0.25, 2000 / 2999, 0.6668, 1.0]
+    assert np.allclose(exact_quantiles(df, "v", probs), np.quantile(x, probs), atol=1e-9)

@@ -18,7 +18,7 @@ def test_wide_scores_round_trip(spark, odd_dir):
     got = spark.read.parquet(first)
     want = marker.widen_scores(marker.marker_participant_scores(spark, odd_dir))
     assert got.columns == want.columns
-    assert got.columns[:2] == ["source_file", "participant"]
+    assert got.columns[:2] == ["participant", "source_file"]
     assert oracle.diff_frames(got.toPandas(), want.toPandas(), 1e-12) is None
 
     second = marker.write_wide_scores(spark, odd_dir, table_dir)
@@ -41,8 +41,8 @@ def test_wide_split_scores_order(spark, small_dir):
 def test_registered_wide_tables(spark, small_dir):
     wide = marker.marker_scores_wide(spark, small_dir)
     scored = marker.marker_participant_scores(spark, small_dir).select("source_file").distinct()
-    assert wide.columns[:2] == ["source_file", "participant"]
+    assert wide.columns[:2] == ["participant", "source_file"]
     assert wide.count() == scored.count()
     split = marker.marker_split_scores_wide(spark, small_dir)
-    assert split.columns[:2] == ["source_file", "participant"]
+    assert split.columns[:2] == ["participant", "source_file"]
     assert all(c.endswith((" s1", " s2")) for c in split.columns[2:])

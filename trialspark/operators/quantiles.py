@@ -1,77 +1,57 @@
-"""Exact order statistics of a large column without sorting it or collecting it.
+"""Exact order statistics of a column of any length, found on the executors.
 
-An approximate quantile sketch brackets the wanted rank; rows below the bracket are counted,
-rows inside it are kept, and the search repeats on the kept rows until they are few enough to
-sort on the driver.  Each round keeps a small, fixed fraction of the rows, so a column of any
-length needs only a few passes, and the driver never receives more than ``small`` values.
+Equal values are counted together and the counts range-partitioned by value.  The partitions'
+totals tell which partition holds a wanted rank, and a running count finds the value in it.  The
+driver receives one number per partition and one value per rank, whatever the column holds.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialspark.functions.columns import qcol
 from trialspark.session import ensure_checkpoint_dir
 
 
-def kth_smallest(values: DataFrame, column: str, k: int, small: int = 50_000,
-                 rel_err: float = 1e-3) -> float:
-    """The ``k``-th smallest (0-based) non-null value of ``column``."""
-    c = qcol(column)
-    sub = values.select(c.alias("v")).filter(F.col("v").isNotNull())
-    offset = 0
-    n = sub.count()
-    while True:
-        if n <= small:
-            ordered = sorted(r["v"] for r in sub.collect())
-            return float(ordered[k - offset])
-        frac = (k - offset) / max(1, n - 1)
-        width = 3 * rel_err
-        a, b = sub.approxQuantile("v", [max(0.0, frac - width), min(1.0, frac + width)], rel_err)
-        counts = sub.agg(F.count(F.when(F.col("v") < a, 1)).alias("below"),
-                         F.count(F.when((F.col("v") >= a) & (F.col("v") <= b), 1)).alias("inside")
-                         ).collect()[0]
-        below, inside = counts["below"], counts["inside"]
-        if below <= k - offset < below + inside and inside < n:
-            offset += below
-            sub = sub.filter((F.col("v") >= a) & (F.col("v") <= b)).checkpoint(eager=True)
-            n = inside
-        else:
-            rel_err /= 10.0
-            if rel_err < 1e-9:
-                small = n
+def _counted(values: DataFrame, column: str) -> DataFrame:
+    """Distinct non-null values with their counts and range partition, written once."""
+    ensure_checkpoint_dir(values.sparkSession)
+    partitions = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (values.select(qcol(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
+            .groupBy("v").count().repartitionByRange(partitions, "v")
+            .withColumn("part", F.spark_partition_id()).checkpoint(eager=True))
+
+
+def _at_ranks(counted: DataFrame, totals: list[tuple[int, int]],
+              ranks: Iterable[int]) -> dict[int, float]:
+    """The values at 0-based ranks; ``totals`` has each partition's rows in value order."""
+    inside, before = {}, 0
+    for part, rows in totals:
+        inside.update({k: (part, k - before) for k in ranks if before <= k < before + rows})
+        before += rows
+    upto = F.sum("count").over(Window.partitionBy("part").orderBy("v"))
+    placed = (counted.filter(F.col("part").isin(sorted({part for part, _ in inside.values()})))
+              .withColumn("upto", upto))
+    hit = {k: (F.col("part") == part) & (F.col("upto") > at) & (F.col("upto") - F.col("count") <= at)
+           for k, (part, at) in inside.items()}
+    row = placed.agg(*[F.max(F.when(found, F.col("v"))).alias(str(k))
+                       for k, found in hit.items()]).collect()[0]
+    return {k: row[str(k)] for k in hit}
 
 
 def exact_quantiles(values: DataFrame, column: str, probs: Sequence[float]) -> list[float]:
-    """Quantiles by linear interpolation between order statistics (R's default type 7).
-
-    The column is written once to the shared checkpoint folder so that the passes of the search
-    reread a single narrow column.
-    """
-    ensure_checkpoint_dir(values.sparkSession)
-    col = values.select(qcol(column).alias("v")).filter(F.col("v").isNotNull())
-    col = col.checkpoint(eager=True)
-    stats = col.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"),
-                    F.max("v").alias("hi")).collect()[0]
-    n = stats["n"]
+    """Quantiles by linear interpolation between order statistics (R's default type 7)."""
+    counted = _counted(values, column)
+    totals = sorted((r["part"], r["n"]) for r in
+                    counted.groupBy("part").agg(F.sum("count").alias("n")).collect())
+    n = sum(rows for _, rows in totals)
     if n == 0:
         return [None] * len(probs)
-    cache: dict[int, float] = {0: stats["lo"], n - 1: stats["hi"]}
-
-    def order_stat(k: int) -> float:
-        if k not in cache:
-            cache[k] = kth_smallest(col, "v", k)
-        return cache[k]
-
-    out = []
-    for p in probs:
-        h = (n - 1) * p
-        lo, hi = math.floor(h), math.ceil(h)
-        a = order_stat(lo)
-        b = order_stat(hi) if hi != lo else a
-        out.append(a + (h - lo) * (b - a))
-    return out
+    places = [(n - 1) * p for p in probs]
+    found = _at_ranks(counted, totals, {f(h) for h in places for f in (math.floor, math.ceil)})
+    return [found[math.floor(h)] + (h - math.floor(h)) * (found[math.ceil(h)] - found[math.floor(h)])
+            for h in places]

@@ -23,6 +23,7 @@ from trialspark.operators.outliers import flag_outliers
 from trialspark.operators.reshape import filled_columns, to_wide
 from trialspark.operators.sampling import exact_half_label
 from trialspark.operators.summarize import summarize_cells
+from trialspark.session import shared_dir
 from trialspark.sources.tables import MARKER_TRIALS, distinct_lines, read_table
 from trialspark.sources.versioned import publish_version
 
@@ -491,7 +492,7 @@ def widen_scores(scores: DataFrame, design: MarkerDesign = DEFAULT_DESIGN) -> Da
     names = wide_names(scores, design)
     wide = to_wide(named, ["source_file", "participant"], "name", "value", names)
     keep = filled_columns(wide, names)
-    return wide.select("source_file", "participant", *[qcol(n) for n in keep])
+    return wide.select("participant", "source_file", *[qcol(n) for n in keep])
 
 
 def widen_split_scores(split: DataFrame, participants: DataFrame,
@@ -503,7 +504,7 @@ def widen_split_scores(split: DataFrame, participants: DataFrame,
     wide = to_wide(named.join(participants, "source_file", "left"),
                    ["source_file", "participant"], "name", "value", names)
     keep = filled_columns(wide, names)
-    return wide.select("source_file", "participant", *[qcol(n) for n in keep])
+    return wide.select("participant", "source_file", *[qcol(n) for n in keep])
 
 
 def write_wide_scores(spark: SparkSession, base_dir: str, table_dir: str,
@@ -542,11 +543,9 @@ def marker_scores_wide(spark: SparkSession, base_dir: str,
     """The body-map score table as published: one row per run file with its participant and a
     ``<cell> - <measure>`` column for every score some file fills, in task and level order.
 
-    The table is written as a fresh version under the shared folder and read back.
+    The table has one folder under the shared folder; every run publishes a new version in it.
     """
-    from trialspark.session import new_run_dir
-
-    table_dir = f"{new_run_dir(spark, 'marker_scores_wide')}/table"
+    table_dir = f"{shared_dir(spark)}/trialspark/tables/marker_scores_wide"
     return spark.read.parquet(write_wide_scores(spark, base_dir, table_dir, design))
 
 
@@ -554,10 +553,8 @@ def marker_split_scores_wide(spark: SparkSession, base_dir: str,
                              design: MarkerDesign = DEFAULT_DESIGN,
                              seed: int = HALF_SEED) -> DataFrame:
     """The split-half score table as published: one row per run file, every `` s1`` column
-    before every `` s2`` column, written as a fresh version under the shared folder."""
-    from trialspark.session import new_run_dir
-
-    table_dir = f"{new_run_dir(spark, 'marker_split_scores_wide')}/table"
+    before every `` s2`` column, published as a new version of one table in the shared folder."""
+    table_dir = f"{shared_dir(spark)}/trialspark/tables/marker_split_scores_wide"
     return spark.read.parquet(write_wide_split_scores(spark, base_dir, table_dir, design, seed))
 
 

@@ -44,8 +44,15 @@ MODELS = {
 
 
 def model_trials(spark: SparkSession, base_dir: str, model: str) -> DataFrame:
-    """The rows a model uses: non-neutral trials (congruent only for the trial-slope model)."""
+    """The rows a model uses: non-neutral trials (congruent only for the trial-slope model).
+
+    Rows that lack any of the model's columns are left out here, once for the fit, the subject
+    effects, the residuals and the variance shares.
+    """
+    spec, _ = MODELS[model]
     trials = session_trials(spark, base_dir).filter(F.col("rt").isNotNull())
+    if "trial" in (*spec.fixed, *spec.random):
+        trials = trials.filter(F.col("trial").isNotNull())
     if model == "mixed_trial_slope":
         trials = trials.filter(F.col("condition") == CONGRUENT)
     else:

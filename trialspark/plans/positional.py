@@ -268,13 +268,13 @@ def scores_csv_export(spark: SparkSession, base_dir: str,
                       design: PositionalDesign = DEFAULT_DESIGN) -> DataFrame:
     """Export the wide scores as a headed CSV and report the rows written per file.
 
-    The export goes to a fresh version under the shared folder; the counts come from reading
-    that export back, so they confirm what was actually written.
+    The export has one folder under the shared folder, in which every run publishes a new version;
+    the counts come from reading that version back, so they confirm what was actually written.
     """
-    from trialspark.session import new_run_dir
+    from trialspark.session import shared_dir
     from trialspark.sources.csv_io import read_scores_csv
 
-    export_dir = new_run_dir(spark, "positional_scores_csv")
+    export_dir = f"{shared_dir(spark)}/trialspark/tables/positional_scores_csv"
     version = write_positional_scores_csv(spark, base_dir, export_dir, design)
     back = read_scores_csv(spark, version)
     return back.groupBy("Filename").agg(F.count(F.lit(1)).alias("rows_written"))

@@ -359,7 +359,7 @@ def paired_split_correlation(spark: SparkSession, base_dir: str, seed: int = HAL
     from pyspark.sql.window import Window
 
     pairs = trial_pairs(session_trials(spark, base_dir)).withColumn(
-        "_pair_id", F.concat_ws(":", "session", "k"))
+        "_pair_id", F.concat_ws(":", "subject", "session", "k"))
     m = F.count(F.lit(1)).over(Window.partitionBy("subject"))
     rank = F.row_number().over(Window.partitionBy("subject").orderBy(
         seeded_key(seed, "_pair_id"), "session", "k"))

@@ -27,11 +27,25 @@ class WordIds(dict):
         self.kind = np.dtype("<u2" if self._library.get_vocab_size() <= 65536 else "<u4")
         self[""] = b""
 
-    def __missing__(self, stretch: str) -> bytes:
-        ids = np.array(self._library.encode(stretch, add_special_tokens=False).ids, self.kind).tobytes()
-        if len(stretch) <= 64 and len(self) < REMEMBERED:
-            self[stretch] = ids
-        return ids
+    def pack(self, texts_: list[str], end: bytes) -> list[bytes]:
+        """Every text's ids, followed by ``end``; new stretches are encoded together, apart by spaces."""
+        split = [t.replace("\n", " ").split(" ") for t in texts_]
+        new = list({s for stretches in split for s in stretches} - self.keys())
+        for start in range(0, len(new), 20_000):
+            self._learn(new[start:start + 20_000])
+        packed = [b"".join(map(self.__getitem__, stretches)) + end for stretches in split]
+        if len(self) > REMEMBERED:
+            for stretch in new:
+                del self[stretch]
+        return packed
+
+    def _learn(self, stretches: list[str]) -> None:
+        found = self._library.encode(" ".join(stretches), add_special_tokens=False)
+        ids = np.array(found.ids, self.kind).tobytes()
+        starts = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.ids))
+        ends = (np.fromiter(map(len, stretches), np.int64, len(stretches)) + 1).cumsum()
+        cuts = (np.searchsorted(starts, ends) * self.kind.itemsize).tolist()
+        self.update(zip(stretches, (ids[a:b] for a, b in zip([0, *cuts], cuts))))
 
 
 _ids: dict[str, WordIds] = {}
@@ -80,7 +94,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 1, size: int = 2048
             _ids[tokenizer_file] = WordIds(tokenizer_file)
         words = _ids[tokenizer_file]
         end = np.array([end_id], words.kind).tobytes()
-        ids = [b"".join(map(words.__getitem__, t.replace("\n", " ").split(" "))) + end for t in texts(batch)]
+        ids = words.pack(texts(batch), end)
         counts = np.stack([np.bincount(np.frombuffer(i, words.kind) % BUCKETS, minlength=BUCKETS) for i in ids])
         weights = np.log1p(counts)
         points = weights @ _projection / np.linalg.norm(weights, axis=1, keepdims=True)

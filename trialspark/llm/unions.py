@@ -98,20 +98,24 @@ def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected to, for all nodes in ``links`` (a, b).
 
     Every round gives a node the smallest label among its own, its neighbours' and its label's own
-    label, and writes the labels to the shared folder; it ends when no label changes.  Joins
+    label.  A node whose label fell also tells its former label, so that whole groups merge at once.  Labels
+    are written to the shared folder each round, until none changes.  Joins
     meet only written tables, so that Spark can split a node with very many neighbours.
     """
     both = saved(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
     labels = saved(both.groupBy("a").agg(F.min("b").alias("b"))
-                   .select(F.col("a").alias("node"), F.least("a", "b").alias("component")), "labels")
+                   .select(F.col("a").alias("node"), F.least("a", "b").alias("component"), F.col("a").alias("former")), "labels")
     total = None
     while True:
         now = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
         if now == total:
-            return labels
+            return labels.drop("former")
         total = now
         of = labels.select(F.col("node").alias("_node"), F.col("component").alias("_component"))
-        heard = both.join(of, F.col("b") == F.col("_node")).select("a", "_component")
-        higher = labels.join(of, F.col("component") == F.col("_node")).select("node", "_component")
-        labels = saved(labels.union(heard).union(higher).groupBy("node")
-                       .agg(F.min("component").alias("component")), "labels")
+        none = F.lit(None).cast("long")
+        heard = both.join(of, F.col("b") == F.col("_node")).select("a", "_component", none)
+        higher = labels.join(of, F.col("component") == F.col("_node")).select("node", "_component", none)
+        fallen = labels.where("former != component").select("former", "component", none)
+        labels = saved(labels.select("node", "component", "component").toDF("node", "component", "former")
+                       .union(heard).union(higher).union(fallen).groupBy("node")
+                       .agg(F.min("component").alias("component"), F.max("former").alias("former")), "labels")

@@ -8,47 +8,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialspark.llm.tables import map_batches, running_starts, saved, texts
+from trialspark.llm.vocabulary import StretchValues
 
 #: Token ids fall into so many buckets, whose counts are projected to so many axes of so many bits.
 BUCKETS, AXES, BITS = 1024, 4, 15
-#: A worker keeps the ids of so many words, the first it meets.
-REMEMBERED = 1_000_000
 
 _projection = np.random.default_rng(11).standard_normal((BUCKETS, AXES))
 
 
-class WordIds(dict):
+class TokenIds(StretchValues):
     """Token ids, as packed numbers, of every space-free stretch of text."""
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
+        super().__init__(tokenizer_file, b"")
+        self.kind = np.dtype("<u2" if self.library.get_vocab_size() <= 65536 else "<u4")
+        self._tokenize = self.library.model.tokenize
 
-        self._library = Tokenizer.from_file(tokenizer_file)
-        self.kind = np.dtype("<u2" if self._library.get_vocab_size() <= 65536 else "<u4")
-        self[""] = b""
+    def of_word(self, word: str) -> bytes:
+        return np.array([t.id for t in self._tokenize(word)], self.kind).tobytes()
 
-    def pack(self, texts_: list[str], end: bytes) -> list[bytes]:
-        """Every text's ids, followed by ``end``; new stretches are encoded together, apart by spaces."""
-        split = [t.replace("\n", " ").split(" ") for t in texts_]
-        new = list({s for stretches in split for s in stretches} - self.keys())
-        for start in range(0, len(new), 20_000):
-            self._learn(new[start:start + 20_000])
-        packed = [b"".join(map(self.__getitem__, stretches)) + end for stretches in split]
-        if len(self) > REMEMBERED:
-            for stretch in new:
-                del self[stretch]
-        return packed
+    def of_special(self, token_id: int) -> bytes:
+        return np.array([token_id], self.kind).tobytes()
 
-    def _learn(self, stretches: list[str]) -> None:
-        found = self._library.encode(" ".join(stretches), add_special_tokens=False)
-        ids = np.array(found.ids, self.kind).tobytes()
-        starts = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.ids))
-        ends = (np.fromiter(map(len, stretches), np.int64, len(stretches)) + 1).cumsum()
-        cuts = (np.searchsorted(starts, ends) * self.kind.itemsize).tolist()
-        self.update(zip(stretches, (ids[a:b] for a, b in zip([0, *cuts], cuts))))
 
-
-_ids: dict[str, WordIds] = {}
+_ids: dict[str, TokenIds] = {}
 
 
 def curve_place(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -91,10 +74,10 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 1, size: int = 2048
     """
     def tokenize(batch: pa.RecordBatch) -> dict:
         if tokenizer_file not in _ids:
-            _ids[tokenizer_file] = WordIds(tokenizer_file)
+            _ids[tokenizer_file] = TokenIds(tokenizer_file)
         words = _ids[tokenizer_file]
         end = np.array([end_id], words.kind).tobytes()
-        ids = words.pack(texts(batch), end)
+        ids = [b"".join(words.of_text(t)) + end for t in texts(batch)]
         counts = np.stack([np.bincount(np.frombuffer(i, words.kind) % BUCKETS, minlength=BUCKETS) for i in ids])
         weights = np.log1p(counts)
         points = weights @ _projection / np.linalg.norm(weights, axis=1, keepdims=True)

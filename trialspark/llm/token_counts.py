@@ -4,16 +4,13 @@ from __future__ import annotations
 
 import heapq
 import json
-import re
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from trialspark.llm.tables import add_columns, texts
-
-#: A worker keeps the counts of so many words, the first it meets; it counts others each time anew.
-REMEMBERED = 1_000_000
+from trialspark.llm.vocabulary import StretchValues
 
 
 def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
@@ -42,44 +39,25 @@ def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
     return left
 
 
-class WordCounts(dict):
-    """Token count of every space-free stretch of text, worked out when first asked for."""
+class TokenCounts(StretchValues):
+    """Token count of every space-free stretch of text."""
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-
+        super().__init__(tokenizer_file, 0)
         with open(tokenizer_file, encoding="utf-8") as f:
-            spec = json.load(f)
-        library = Tokenizer.from_file(tokenizer_file)
-        self._normalize = library.normalizer.normalize_str
-        self._split = library.pre_tokenizer.pre_tokenize_str
-        pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
+            model = json.load(f)["model"]
+        pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
         self._ranks = {(a, b): rank for rank, (a, b) in enumerate(pairs)}
-        self._suffix = spec["model"].get("end_of_word_suffix") or ""
-        special = [re.escape(t["content"]) for t in spec["added_tokens"]]
-        self._words: dict[str, int] = {}
-        self._special = re.compile("|".join(sorted(special, key=len, reverse=True)) or r"(?!)")
+        self._suffix = model.get("end_of_word_suffix") or ""
 
-    def __missing__(self, stretch: str) -> int:
-        parts = self._special.split(stretch)
-        count = len(parts) - 1
-        for part in parts:
-            for word, _ in self._split(self._normalize(part)) if part else ():
-                found = self._words.get(word)
-                if found is None:
-                    found = merged_length([*word[:-1], word[-1] + self._suffix], self._ranks)
-                    self._keep(self._words, word, found)
-                count += found
-        self._keep(self, stretch, count)
-        return count
+    def of_word(self, word: str) -> int:
+        return merged_length([*word[:-1], word[-1] + self._suffix], self._ranks)
 
-    @staticmethod
-    def _keep(counts: dict[str, int], text: str, count: int) -> None:
-        if len(text) <= 64 and len(counts) < REMEMBERED:
-            counts[text] = count
+    def of_special(self, token_id: int) -> int:
+        return 1
 
 
-_counts: dict[str, WordCounts] = {}
+_counts: dict[str, TokenCounts] = {}
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> DataFrame:
@@ -93,9 +71,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> Dat
     """
     def count(batch: pa.RecordBatch) -> dict:
         if tokenizer_file not in _counts:
-            _counts[tokenizer_file] = WordCounts(tokenizer_file)
-        of = _counts[tokenizer_file].__getitem__
-        tokens = [sum(map(of, t.replace("\n", " ").split(" "))) for t in texts(batch)]
+            _counts[tokenizer_file] = TokenCounts(tokenizer_file)
+        of_text = _counts[tokenizer_file].of_text
+        tokens = [sum(of_text(t)) for t in texts(batch)]
         return {"n_bytes": pc.binary_length(pc.fill_null(batch.column("text"), "")).cast(pa.int64()),
                 "n_tokens": tokens, "over_limit": [n > limit for n in tokens]}
 

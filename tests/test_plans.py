@@ -12,6 +12,8 @@ import pytest
 from trialspark.plans import marker, positional, stroop
 
 SINGLE_SHUFFLE = [
+    (marker.marker_harmonized_trials, "source_file"),
+    (marker.marker_participant_scores, "source_file"),
     (marker.marker_outlier_flags, "source_file"),
     (marker.marker_trial_positions, "source_file"),
     (marker.marker_cell_summary, "source_file"),

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 import oracle
 from trialspark.functions.columns import utc_month
 from trialspark.plans import marker, positional, stroop, studies
+from trialspark.session import shared_dir
 from trialspark.sources.tables import read_table
+from trialspark.sources.versioned import read_current
 
 
 def test_positional_long_is_the_wide_table_melted(spark, odd_dir):
@@ -125,3 +127,56 @@ def test_retest_correlation_against_numpy(spark, small_dir):
     half = 1.959963984540054 / np.sqrt(n - 3)   # standard normal 97.5% point
     assert np.isclose(row["conf_low"], np.tanh(np.arctanh(r) - half), rtol=1e-7)
     assert np.isclose(row["conf_high"], np.tanh(np.arctanh(r) + half), rtol=1e-7)
+
+
+def test_condition_effects_against_numpy(spark, odd_dir):
+    got = marker.marker_condition_effects(spark, odd_dir).toPandas().set_index(["contrast", "measure"])
+    assert len(got) == 6
+    wide = marker.marker_scores_by_participant(spark, odd_dir).toPandas().pivot(
+        index=["participant", "measure"], columns="cell_key", values="mean_value").reset_index("measure")
+    levels = {(c, r): wide[f"Navon - {c}-{r}"] for c in ("conflicting", "consistent") for r in ("big", "small")}
+    effects = {
+        "congruence": (levels["conflicting", "big"] + levels["conflicting", "small"]
+                       - levels["consistent", "big"] - levels["consistent", "small"]) / 2,
+        "report": (levels["conflicting", "small"] + levels["consistent", "small"]
+                   - levels["conflicting", "big"] - levels["consistent", "big"]) / 2,
+        "subcond": wide["OBW - object"] - wide["OBW - none"]}
+    for (contrast, measure), row in got.iterrows():
+        x = effects[contrast][wide["measure"] == measure].dropna().to_numpy()
+        assert row["n"] == len(x) > 2
+        assert np.isclose(row["estimate"], x.mean()) and np.isclose(row["sd"], x.std(ddof=1))
+        assert np.isclose(row["statistic"], x.mean() / (x.std(ddof=1) / np.sqrt(len(x))))
+
+
+def test_score_correlations_against_pandas(spark, odd_dir):
+    got = studies.study_score_correlations(spark, odd_dir).toPandas()
+    stack = studies.study_scores_stack(spark, odd_dir).toPandas().dropna(subset=["participant", "value"])
+    stack["participant"] = stack["participant"].str.strip()
+    wide = stack[stack["participant"] != ""].pivot_table(
+        index="participant", columns=["study", "score"], values="value", aggfunc="mean")
+    scores = sorted(wide.columns)
+    assert len(got) == len(scores) * (len(scores) - 1) // 2
+    for row in got.itertuples():
+        a, b = (row.study_a, row.score_a), (row.study_b, row.score_b)
+        assert a < b
+        both = wide[[a, b]].dropna()
+        assert row.n == len(both)
+        if len(both) < 3 or (both.max() - both.min()).min() < 1e-9:
+            assert np.isnan(row.r)
+        else:
+            assert np.isclose(row.r, np.corrcoef(both[a], both[b])[0, 1], atol=1e-9)
+
+
+def test_strict_scores_publish_all_files_or_none(spark, small_dir, tmp_path):
+    missing = positional.positional_missing_cells(spark, small_dir).toPandas()
+    report = positional.positional_scores_strict(spark, small_dir).toPandas()
+    listed = {f: sorted(c) for f, c in missing.groupby("source_file")["cell_key"]}
+    assert {r.source_file: list(r.missing_cells) for r in report.itertuples() if len(r.missing_cells)} == listed
+    assert (report["published"] == (not listed)).all()
+
+    lines = read_table(spark, small_dir, "positional_trials")
+    lines.filter(~F.col("source_file").isin(list(listed))).write.parquet(str(tmp_path / "positional_trials.parquet"))
+    whole = positional.positional_scores_strict(spark, str(tmp_path)).toPandas()
+    assert whole["published"].all() and len(whole) == len(report) - len(listed)
+    table = read_current(spark, f"{shared_dir(spark)}/trialspark/tables/positional_scores")
+    assert sorted(r["Filename"] for r in table.collect()) == sorted(whole["source_file"])

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from trialspark.functions.columns import count_filled, first_filled, key_from_template, qcol
+from trialspark.operators.inference import t_test
 from trialspark.operators.outliers import flag_outliers
 from trialspark.operators.reshape import filled_columns, to_wide
 from trialspark.operators.sampling import exact_half_label
-from trialspark.operators.summarize import summarize_cells
+from trialspark.operators.summarize import describe_scores, summarize_cells
 from trialspark.session import shared_dir
 from trialspark.sources.tables import MARKER_TRIALS, distinct_lines, read_table
 from trialspark.sources.versioned import publish_version
@@ -119,6 +120,15 @@ def file_first_values(lines: DataFrame, values: Sequence[str], unit: str = "sour
         qcol(unit), *[F.col("_first").getField(v).alias(v) for v in values])
 
 
+def with_first_participant(lines: DataFrame) -> DataFrame:
+    """Every line with the participant of its file's first line, as stored, even if null.
+
+    Lines that are already partitioned by file stay where they are.
+    """
+    by_position = Window.partitionBy("source_file").orderBy("row_pos", "row_id")
+    return lines.withColumn("participant", F.first("participant").over(by_position))
+
+
 def gated(task: Column, tasks: dict, column: str) -> Column:
     """A task-specific column as a shared measure: the task's source column on its rows."""
     expr = None
@@ -129,16 +139,17 @@ def gated(task: Column, tasks: dict, column: str) -> Column:
     return expr.cast("double").alias(column)
 
 
-def label_marker_lines(lines: DataFrame, design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
+def label_marker_lines(lines: DataFrame, design: MarkerDesign = DEFAULT_DESIGN,
+                       extra: Sequence[str] = ()) -> DataFrame:
     """Add ``task``, ``markers``, the shared measures and the task-gated condition levels.
 
-    Raw columns other than the identifiers are replaced by the harmonised ones.  Lines with no
+    Raw columns other than the identifiers and ``extra`` are replaced by the harmonised ones.  Lines with no
     marker keep a null task.
     """
     task = first_filled(design.markers)
     df = lines.withColumn("task", task).withColumn("markers", count_filled(design.marker_columns))
     t = F.col("task")
-    keep = ["row_id", "source_file", "row_pos", "task"]
+    keep = ["row_id", "source_file", "row_pos", "task", *extra]
     measures = [gated(t, per_task, m) for m, per_task in design.measures.items()]
     factors = [F.when(t == F.lit(owner), qcol(f)).alias(f) for f, owner in design.factors.items()]
     return df.select(*keep, *measures, *factors, "markers")
@@ -156,10 +167,8 @@ def marker_harmonized_trials(spark: SparkSession, base_dir: str,
 
 
 def harmonize_marker_lines(lines: DataFrame, design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
-    participants = file_first_values(lines, ["participant"])
-    labelled = label_marker_lines(distinct_lines(lines, unit="source_file"), design).filter(
-        F.col("task").isNotNull())
-    out = labelled.join(participants, "source_file", "left")
+    whole = with_first_participant(distinct_lines(lines, unit="source_file"))
+    out = label_marker_lines(whole, design, ["participant"]).filter(F.col("task").isNotNull())
     return out.select("row_id", "source_file", "row_pos", "participant", "task",
                       *design.measure_names, *design.factor_names,
                       F.col("markers").cast("int").alias("markers"))
@@ -234,11 +243,11 @@ def cells_to_scores(cells: DataFrame, design: MarkerDesign = DEFAULT_DESIGN,
 
 def scores_from_lines(lines: DataFrame, design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
     """Long scores (source_file, participant, cell_key, measure, value) from raw lines."""
-    participants = file_first_values(lines, ["participant"])
-    cells = summarize_marker_cells(kept_from_lines(lines, design), design)
-    scores = cells_to_scores(cells, design)
-    return (scores.join(participants, "source_file", "left")
-            .select("source_file", "participant", "cell_key", "measure", "value"))
+    whole = with_first_participant(distinct_lines(lines, unit="source_file"))
+    labelled = label_marker_lines(whole, design, ["participant"]).filter(F.col("task").isNotNull())
+    kept = flag_marker_trials(labelled, design).filter(~F.col("deleted"))
+    cells = summarize_marker_cells(kept, design, extra_keys=["participant"])
+    return cells_to_scores(cells, design, extra_keys=["participant"])
 
 
 # --------------------------------------------------------------------------------------------
@@ -358,6 +367,43 @@ def marker_scores_by_participant(spark: SparkSession, base_dir: str,
         F.count("value").alias("n_files"), F.avg("value").alias("mean_value"))
 
 
+#: Differences between condition levels: (contrast, cells added, cells taken off, measures).
+CONTRASTS = (
+    ("congruence", ("Navon - conflicting-big", "Navon - conflicting-small"),
+     ("Navon - consistent-big", "Navon - consistent-small"), ("Mean RT", "Mean Accuracy")),
+    ("report", ("Navon - conflicting-small", "Navon - consistent-small"),
+     ("Navon - conflicting-big", "Navon - consistent-big"), ("Mean RT", "Mean Accuracy")),
+    ("subcond", ("OBW - object",), ("OBW - none",), ("Mean RT", "Mean Overestimation")),
+)
+
+
+def marker_condition_effects(spark: SparkSession, base_dir: str,
+                             design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
+    """Mean difference between condition levels across participants, with a t-test against zero.
+
+    A participant counts only where every cell of the contrast has a score.  Each contrast and
+    measure has a row, even if nobody counts.
+    """
+    scores = marker_scores_by_participant(spark, base_dir, design)
+
+    def mean_of(cells):
+        values = [F.max(F.when(F.col("cell_key") == c, F.col("mean_value"))) for c in cells]
+        return sum(values[1:], values[0]) / F.lit(float(len(cells)))
+
+    effects = (scores.groupBy("participant", "measure")
+               .agg(*[(mean_of(more) - mean_of(less)).alias(name) for name, more, less, _ in CONTRASTS])
+               .unpivot(["measure"], [name for name, *_ in CONTRASTS], "contrast", "effect")
+               .filter(F.col("effect").isNotNull()))
+    by = ["contrast", "measure"]
+    wanted = spark.createDataFrame([(name, m) for name, _, _, measures in CONTRASTS for m in measures],
+                                   "contrast string, measure string")
+    tests = t_test(effects, "effect", by).drop("estimate", "method", "alternative")
+    described = describe_scores(effects, by, "effect").withColumnRenamed("mean", "estimate")
+    return (wanted.join(described, by, "left").join(tests, by, "left")
+            .select(*by, F.coalesce("n", F.lit(0)).alias("n"), "estimate", "sd", "statistic", "df",
+                    "p_value", "conf_low", "conf_high"))
+
+
 def marker_trial_positions(spark: SparkSession, base_dir: str,
                            design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
     """Each line's rank in its file as loaded, and among the file's kept trials."""
@@ -404,11 +450,19 @@ def marker_split_scores(spark: SparkSession, base_dir: str,
 
 
 def marker_half_complement(spark: SparkSession, base_dir: str,
-                           design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
-    """Kept trials whose id is not in a given sample (here: kept trials with an even id)."""
-    kept = kept_marker_trials(spark, base_dir, design).select("row_id", "source_file", "task")
-    sample = kept.filter(F.col("row_id") % 2 == 0).select("row_id")
-    return complement(kept, sample, ["row_id"])
+                           design: MarkerDesign = DEFAULT_DESIGN, seed: int = HALF_SEED) -> DataFrame:
+    """Kept trials whose id is not in a sample that holds an exact half of every group.
+
+    A group is a file's kept trials of one task and its levels.  The sample takes the first
+    round-half-even(n / 2) of them by the MD5 digest of ``<seed>:<row_id>``.
+    """
+    kept = kept_marker_trials(spark, base_dir, design)
+    group = Window.partitionBy("source_file", "task", *design.factor_names)
+    drawn = F.md5(F.concat(F.lit(f"{seed}:"), F.col("row_id").cast("string")).cast("binary"))
+    sample = (kept.withColumn("_place", F.row_number().over(group.orderBy(drawn, "row_id")))
+              .withColumn("_size", F.count(F.lit(1)).over(group))
+              .filter(F.col("_place") <= F.bround(F.col("_size") / 2.0, 0)).select("row_id"))
+    return complement(kept.select("row_id", "source_file", "task"), sample, ["row_id"])
 
 
 def complement(rows: DataFrame, sample: DataFrame, keys: Sequence[str]) -> DataFrame:

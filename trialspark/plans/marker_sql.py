@@ -166,7 +166,9 @@ FROM kept GROUP BY source_file, task, congruence, report, subcond
 
 MARKER_HALF_COMPLEMENT_SQL = _LINES + """
 SELECT row_id, source_file, task FROM kept
-WHERE row_id NOT IN (SELECT row_id FROM kept WHERE row_id % 2 = 0 AND row_id IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY source_file, task, congruence, report, subcond
+                           ORDER BY md5('1234:' || row_id), row_id)
+        > round_even(count(*) OVER (PARTITION BY source_file, task, congruence, report, subcond) / 2.0, 0)
 """
 
 MARKER_REPROCESS_LATE_FILES_SQL = MARKER_PARTICIPANT_SCORES_SQL

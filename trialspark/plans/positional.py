@@ -22,8 +22,10 @@ from trialspark.operators.outliers import outlier_flag, with_group_moments
 from trialspark.operators.reshape import to_long, to_wide
 from trialspark.operators.summarize import summarize_cells
 from trialspark.plans.marker import file_first_values, gated
+from trialspark.session import new_run_dir, shared_dir
 from trialspark.sources.csv_io import write_scores_csv
 from trialspark.sources.tables import POSITIONAL_TRIALS, distinct_lines, read_table
+from trialspark.sources.versioned import publish_version
 
 
 @dataclass(frozen=True)
@@ -211,13 +213,36 @@ def positional_missing_cells(spark: SparkSession, base_dir: str,
     Each file's present keys are a bounded set (at most the design's cells), so the check is an
     array difference per file rather than a join against every (file, cell) pair.
     """
+    lacking = _lacking_cells(spark, base_dir, design)
+    return lacking.select("source_file", F.explode("missing_cells").alias("cell_key"))
+
+
+def _lacking_cells(spark: SparkSession, base_dir: str, design: PositionalDesign) -> DataFrame:
+    """Every file with the array of required cells that no kept row of it falls in."""
     kept = kept_positional_trials(spark, base_dir, design).withColumn("cell_key", positional_cell_key())
     present = kept.groupBy("source_file").agg(F.collect_set("cell_key").alias("_present"))
     files = read_positional_lines(spark, base_dir).select("source_file").distinct()
     required = F.array(*[F.lit(c) for c in REQUIRED_CELLS])
     missing = F.array_except(required, F.coalesce(F.col("_present"), F.array().cast("array<string>")))
-    return (files.join(present, "source_file", "left")
-            .select("source_file", F.explode(missing).alias("cell_key")))
+    return files.join(present, "source_file", "left").select(
+        "source_file", F.array_sort(missing).alias("missing_cells"))
+
+
+def positional_scores_strict(spark: SparkSession, base_dir: str,
+                             design: PositionalDesign = DEFAULT_DESIGN) -> DataFrame:
+    """Publish the score table only if every file has all required cells; report what is missing.
+
+    All files are validated before anything is written.  If one lacks a cell, nothing is
+    published and an earlier table stays current.  Returns every file with its missing cells and
+    whether the table was published.
+    """
+    report = spark.read.parquet(publish_version(
+        _lacking_cells(spark, base_dir, design), f"{new_run_dir(spark, 'validation')}/cells"))
+    complete = report.filter(F.size("missing_cells") > 0).isEmpty()
+    if complete:
+        publish_version(positional_scores(spark, base_dir, design),
+                        f"{shared_dir(spark)}/trialspark/tables/positional_scores")
+    return report.withColumn("published", F.lit(complete))
 
 
 def positional_correct_rt_scores(spark: SparkSession, base_dir: str,
@@ -271,7 +296,6 @@ def scores_csv_export(spark: SparkSession, base_dir: str,
     The export has one folder under the shared folder, in which every run publishes a new version;
     the counts come from reading that version back, so they confirm what was actually written.
     """
-    from trialspark.session import shared_dir
     from trialspark.sources.csv_io import read_scores_csv
 
     export_dir = f"{shared_dir(spark)}/trialspark/tables/positional_scores_csv"

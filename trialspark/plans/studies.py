@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialspark.functions.columns import parse_session_stamp, utc_month
+from trialspark.operators.summarize import pearson
 from trialspark.plans import marker, positional
 from trialspark.plans.marker import file_first_values, trim_code
 from trialspark.sources.tables import MARKER_TRIALS, POSITIONAL_TRIALS, read_table
@@ -75,3 +76,37 @@ def study_scores_stack(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit("insight").alias("study"), F.col("Filename").alias("source_file"), "participant",
         "score", "value")
     return body.unionByName(insight)
+
+
+def study_score_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation of every two scores over the participants that have both.
+
+    A participant's score is its mean over all files of that study, so a busy code counts once.
+    Pairs that no participant shares have ``n`` 0; ``r`` needs three participants and two scores
+    that vary.  A participant has one value per score name, so its pairs are few, and they are
+    summed up before they are shuffled.
+    """
+    scores = (study_scores_stack(spark, base_dir)
+              .withColumn("participant", trim_code(F.col("participant")))
+              .filter((F.col("participant") != "") & F.col("value").isNotNull())
+              .groupBy("participant", "study", "score").agg(F.avg("value").alias("value")))
+    pair = ["study_a", "score_a", "study_b", "score_b"]
+
+    def pairs_of(items):
+        later = F.transform(items, lambda a, i: F.transform(
+            F.slice(items, i + 2, F.size(items)), lambda b: F.struct(a.alias("a"), b.alias("b"))))
+        return F.explode(F.flatten(later)).alias("_pair")
+
+    names = [F.col(f"_pair.{side}.{c}").alias(f"{c}_{side}") for side in "ab" for c in ("study", "score")]
+    known = (scores.agg(F.array_sort(F.collect_set(F.struct("study", "score"))).alias("_all"))
+             .select(pairs_of(F.col("_all"))).select(*names))
+    shared = (scores.groupBy("participant")
+              .agg(F.array_sort(F.collect_list(F.struct("study", "score", "value"))).alias("_own"))
+              .select(pairs_of(F.col("_own")))
+              .select(*names, F.col("_pair.a.value").alias("x"), F.col("_pair.b.value").alias("y")))
+    varies = [F.max(c) - F.min(c) >= 1e-9 for c in ("x", "y")]
+    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson(F.col("x"), F.col("y"))))
+    found = shared.groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.when((F.count(F.lit(1)) >= 3) & varies[0] & varies[1], r).alias("r"))
+    return known.join(found, pair, "left").select(*pair, F.coalesce("n", F.lit(0)).alias("n"), "r")

@@ -15,8 +15,8 @@ from trialspark.llm.unions import components, link, map_runs, split_large
 SHINGLE, BANDS, ROWS = 9, 12, 4
 SPACES = " \t\n\v\f\r"
 HAS_WORD = r"[^\x20\x09-\x0D]"
-#: Characters whose shingles are hashed at once.
-CHUNK = 500_000
+#: Characters whose shingles are hashed at once; their hashes fit a core's cache.
+CHUNK = 60_000
 
 _random = np.random.default_rng(7)
 _TURNS = _random.integers(0, 2 ** 31, BANDS * ROWS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
@@ -24,25 +24,34 @@ _SHIFTS = _random.integers(0, 2 ** 32, BANDS * ROWS).astype(np.uint32)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
-    """A row of ``BANDS`` keys for each line, all of at least ``SHINGLE`` characters."""
+def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """64-bit hashes of the shingles of all lines, and where each line's own start and end.
+
+    Lines have at least ``SHINGLE`` characters; between two lines lie hashes of shingles that span both.
+    """
     points = np.frombuffer("\n".join(lines).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
     ends = (lengths + 1).cumsum() - SHINGLE
-    starts = ends - lengths - 1 + SHINGLE
     rolled = points
     for width in (1, 2, 4):                       # windows of 2, 4 and 8 characters
         rolled = rolled[:-width] * _MIX ** np.uint64(width) + rolled[width:]
-    rolled = rolled[:-1] * _MIX + points[SHINGLE - 1:]
+    return rolled[:-1] * _MIX + points[SHINGLE - 1:], ends - lengths - 1 + SHINGLE, ends
+
+
+def band_keys(lines: list[str]) -> np.ndarray:
+    """A row of ``BANDS`` keys for each line, all of at least ``SHINGLE`` characters."""
+    rolled, starts, ends = shingle_hashes(lines)
     rolled = (rolled ^ (rolled >> np.uint64(29))) * _MIX
     shingles = np.append((rolled >> np.uint64(32)).astype(np.uint32), np.uint32(0))
     edges = np.stack([starts, ends], axis=1).ravel()
+    turned = np.empty_like(shingles)
     keys = np.zeros((len(lines), BANDS), dtype=np.uint64)
     for band in range(BANDS):
         key = np.full(len(lines), band + 1, dtype=np.uint64)
         for i in range(band * ROWS, band * ROWS + ROWS):
-            least = np.minimum.reduceat(shingles * _TURNS[i] + _SHIFTS[i], edges)[::2]
-            key = (key ^ least) * _MIX
+            np.multiply(shingles, _TURNS[i], out=turned)
+            np.add(turned, _SHIFTS[i], out=turned)
+            key = (key ^ np.minimum.reduceat(turned, edges)[::2]) * _MIX
             key ^= key >> np.uint64(32)
         keys[:, band] = key
     return keys.view(np.int64)
@@ -70,21 +79,26 @@ def similar_pairs(lines: list[str], least: float) -> tuple[np.ndarray, np.ndarra
     """Places of all pairs whose shingle sets have a Jaccard similarity of ``least`` or more.
 
     Sets become rows of a matrix with a column per shingle that two lines share, so that matrix products
-    count what all pairs have in common.
+    count what all pairs have in common.  Shingles are told apart by a 64-bit hash.
     """
-    number: dict[str, int] = {}
-    sets = [{t[i:i + SHINGLE] for i in range(len(t) - SHINGLE + 1)} for t in lines]
+    hashes, starts, ends = shingle_hashes(lines)
+    sets = []
+    for start, end in zip(starts.tolist(), ends.tolist()):
+        own = np.sort(hashes[start:end])
+        sets.append(own[np.append(True, own[1:] != own[:-1])])
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-    columns = np.fromiter((number.setdefault(s, len(number)) for each in sets for s in each), np.int64, sizes.sum())
-    rows = np.repeat(np.arange(len(sets)), sizes)
-    shared = np.bincount(columns, minlength=1) > 1
-    rows, columns = rows[shared[columns]], (shared.cumsum() - 1)[columns[shared[columns]]]
-    order = columns.argsort(kind="stable")
-    rows, columns = rows[order], columns[order]
+    together, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = together.argsort(kind="stable")           # merges sorted runs
+    together, rows = together[order], rows[order]
+    again = together[1:] == together[:-1]
+    shared = np.append(again, False) | np.append(False, again)
+    rows = rows[shared]
+    columns = np.append(True, ~again)[shared].cumsum() - 1
+    width = int(columns[-1]) + 1 if len(columns) else 0
     common = np.zeros((len(sets), len(sets)), np.float32)
-    for start in range(0, int(shared.sum()), 2048):
+    for start in range(0, width, 2048):
         part = slice(*np.searchsorted(columns, (start, start + 2048)))
-        holds = np.zeros((len(sets), min(2048, int(shared.sum()) - start)), np.float32)
+        holds = np.zeros((len(sets), min(2048, width - start)), np.float32)
         holds[rows[part], columns[part] - start] = 1
         common += holds @ holds.T
     return np.nonzero(np.triu((common > 0) & (common >= least * (sizes[:, None] + sizes - common)), 1))

@@ -102,7 +102,8 @@ def components(links: DataFrame) -> DataFrame:
     are written to the shared folder each round, until none changes.  Joins
     meet only written tables, so that Spark can split a node with very many neighbours.
     """
-    both = saved(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = saved(links.select(F.inline(ways)).distinct(), "links")
     labels = saved(both.groupBy("a").agg(F.min("b").alias("b"))
                    .select(F.col("a").alias("node"), F.least("a", "b").alias("component"), F.col("a").alias("former")), "labels")
     total = None

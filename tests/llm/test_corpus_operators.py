@@ -258,3 +258,9 @@ def test_even_shards_keep_copies_together(spark, docs, rows, empty):
     placed = sharding.shard_documents(copies, 4).toPandas()
     assert (placed.groupby("text_crc32")["shard"].nunique() == 1).mean() > 0.9
     assert sharding.shard_documents(empty, 4).count() == 0
+
+
+def test_copies_that_fill_most_of_a_shard_stay_together(spark):
+    copies = spark.createDataFrame([(i, f"text {max(i, 50)}") for i in range(240)], "doc_id long, text string")
+    placed = sharding.shard_documents(copies, 4).toPandas()
+    assert (placed.groupby("text_crc32")["shard"].nunique() == 1).all()

@@ -93,7 +93,7 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``.  Returns ``doc_id``, ``size`` (bytes of the text, and 8 for the id),
     ``text_crc32``, ``shard`` and ``slot``.  Shards hold equally many rows, or one more.  Documents with equal texts are
-    linked and moved together by balanced label propagation; a group larger than a quarter of a shard is
+    linked and moved together by balanced label propagation; only a group larger than a shard is
     kept in parts of that size.  A null text is like an empty one, but is linked with null texts only.  Repeated rows are
     rows of their own.
     """
@@ -101,6 +101,6 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     rows = saved(docs.select("doc_id", (F.length(data) + 8).cast("long").alias("size"), F.crc32(data).alias("text_crc32"),
                              F.xxhash64("text", F.length("text")).alias("text"), F.monotonically_increasing_id().alias("row")), "rows")
     capacity = max(rows.count() // shards, 1)
-    places = propagate_shards(rows, equal_text_links(rows, max(capacity // 4, 1)), shards, capacity)
+    places = propagate_shards(rows, equal_text_links(rows, capacity), shards, capacity)
     found = even_shards(rows, places, shards).withColumnRenamed("row", "_row")
     return rows.join(found, F.col("row") == F.col("_row")).select("doc_id", "size", "text_crc32", "shard", "slot")

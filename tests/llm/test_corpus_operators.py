@@ -264,3 +264,15 @@ def test_copies_that_fill_most_of_a_shard_stay_together(spark):
     copies = spark.createDataFrame([(i, f"text {max(i, 50)}") for i in range(240)], "doc_id long, text string")
     placed = sharding.shard_documents(copies, 4).toPandas()
     assert (placed.groupby("text_crc32")["shard"].nunique() == 1).all()
+
+
+@pytest.mark.parametrize("few", [64, 8])
+def test_groups_go_where_they_have_room(spark, few):
+    sizes = [1300] + [90, 60, 40] * 9 + [10] * 90 + [2] * 60 + [1] * 400
+    copies = [(i, f"text {n}") for n, size in enumerate(sizes) for i in range(size)]
+    placed = sharding.shard_documents(spark.createDataFrame(copies, "doc_id long, text string"), 24, few).toPandas()
+    per_shard = placed.groupby("shard").size()
+    assert per_shard.max() - per_shard.min() <= 1
+    groups = placed.groupby("text_crc32")["shard"].agg(["size", "nunique"])
+    assert (groups[groups["size"] <= per_shard.min()]["nunique"] == 1).all()
+    assert groups["nunique"].max() <= -(-1300 // per_shard.min()) + 1

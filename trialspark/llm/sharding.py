@@ -2,32 +2,91 @@
 
 from __future__ import annotations
 
+from heapq import heapify, heappop, heappush
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialspark.llm.tables import running_starts, saved
 
 
-def equal_text_links(rows: DataFrame, capacity: int) -> DataFrame:
-    """``row`` and ``to``: each row linked to the lowest row of the same ``text`` hash.
+def group_seats(rows: DataFrame, quotas: list[int], few: int = 64) -> DataFrame:
+    """``text``, ``start``, ``end`` and ``shard``: where rows of equal ``text`` hash go, by their numbers in the group.
 
-    A text held by more than ``capacity`` rows can't stay in one shard, so its rows form several groups of at most
-    about that size.  There are fewer such texts than rows / capacity, a few for each shard.
+    Groups of over 1 / ``few`` of a shard are few.  They choose first, from the largest down: each takes the
+    fullest shard that has room for all of it.  Smaller groups line up behind each other in the room that is left.
+    What then fits nowhere as a whole, or never could, is cut into as few parts as the room allows.
     """
-    large = rows.groupBy(F.col("text").alias("_text")).count().where(F.col("count") > capacity)
-    parts = F.coalesce(F.ceil(F.col("count") / capacity).cast("int"), F.lit(1))
-    dealt = (rows.join(F.broadcast(large), F.col("text") == F.col("_text"), "left")
-             .select("row", "text", F.pmod(F.xxhash64("row"), parts).cast("int").alias("part")))
-    lowest = (dealt.groupBy(F.col("text").alias("_text"), F.col("part").alias("_part"))
-              .agg(F.min("row").alias("to"), F.count("*").alias("n")).where("n > 1"))
-    return (dealt.join(lowest, (F.col("text") == F.col("_text")) & (F.col("part") == F.col("_part")))
-            .where("row != to").select("row", "to"))
-
-
-def propagate_shards(rows: DataFrame, links: DataFrame, shards: int, capacity: int, rounds: int = 8) -> DataFrame:
+    groups = saved(rows.groupBy("text").agg(F.count("*").alias("n")).where("n > 1"), "groups")
+    room, seats, late = list(quotas), [], []
+
+    def take(text: int, start: int, n: int, shard: int) -> None:
+        seats.append((text, start, start + n, shard))
+        room[shard] -= n
+
+    def fullest(n: int) -> int | None:
+        return min((s for s, r in enumerate(room) if r >= n), key=room.__getitem__, default=None)
+
+    least = min(quotas) // few
+    waiting = [(-r["n"], r["text"], 0) for r in groups.where(F.col("n") > least).collect()]
+    heapify(waiting)
+    while waiting:
+        n, text, start = heappop(waiting)
+        if -n > max(quotas):
+            shard = room.index(max(room))
+            heappush(waiting, (n + room[shard], text, start + room[shard]))
+            take(text, start, room[shard], shard)
+        elif (shard := fullest(-n)) is None:
+            late.append((-n, text, start))
+        else:
+            take(text, start, -n, shard)
+
+    lined = None
+    if least > 1:
+        ends = list(accumulate(room))
+        at = lambda place: F.size(F.filter(F.array(*[F.lit(e).cast("long") for e in ends]), lambda e: e <= place))
+        lined = saved(running_starts(groups.where(F.col("n") <= least), ["text"], "n")
+                      .withColumn("last", F.col("first") + F.col("n") - 1)
+                      .select("text", "n", at(F.col("first")).alias("shard"), at(F.col("last")).alias("last")), "lined")
+        for r in lined.where("shard = last").groupBy("shard").agg(F.sum("n").alias("n")).collect():
+            room[r["shard"]] -= r["n"]
+        late += [(r["n"], r["text"], 0) for r in lined.where("shard != last").collect()]
+    for n, text, start in sorted(late):
+        while n:
+            shard = fullest(n)
+            shard = room.index(max(room)) if shard is None else shard
+            part = min(n, room[shard])
+            take(text, start, part, shard)
+            n, start = n - part, start + part
+    chosen = rows.sparkSession.createDataFrame(seats, "text long, start long, end long, shard int")
+    if lined is not None:
+        chosen = chosen.union(lined.where("shard = last").select("text", F.lit(0).cast("long"), "n", "shard"))
+    return saved(chosen, "seats")
+
+
+def equal_text_links(rows: DataFrame, seats: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``row`` and ``to``: each row linked to the lowest row of its part of a group; and these leaders' ``row`` and ``shard``.
+
+    Only rows of groups in several parts have to be numbered.
+    """
+    cut = F.broadcast(seats.where("start > 0").select("text").distinct())
+    numbered = running_starts(rows.join(cut, "text").select("text", "row", F.lit(1).cast("long").alias("one")), ["text", "row"], "one")
+    lowest = numbered.groupBy("text").agg(F.min("first").alias("lowest"))
+    number = F.col("first") - F.col("lowest")
+    parts = (numbered.join(F.broadcast(lowest), "text").join(F.broadcast(seats.join(cut, "text")), "text")
+             .where((number >= F.col("start")) & (number < F.col("end"))).select("text", "row", "start", "shard"))
+    whole = rows.join(cut, "text", "left_anti").join(seats, "text").select("text", "row", "start", "shard")
+    dealt = saved(whole.union(parts), "parts")
+    leaders = saved(dealt.groupBy("text", "start").agg(F.min("row").alias("to"), F.first("shard").alias("shard")), "leaders")
+    links = dealt.select("text", "start", "row").join(leaders.drop("shard"), ["text", "start"]).where("row != to").select("row", "to")
+    return links, leaders.select(F.col("to").alias("row"), "shard")
+
+
+def propagate_shards(leaders: DataFrame, links: DataFrame, quotas: list[int], rounds: int = 8) -> DataFrame:
     """``row``, ``shard`` and ``lead`` for all linked rows, after moving them towards their neighbours.
 
-    Rows start in a shard by hash.  In every round a row hears the shards of its linked rows with lower ids
+    ``leaders`` start in the ``shard`` they chose, other rows in one by hash.  In every round a row hears the shards of its linked rows with lower ids
     and asks for the most frequent one; since no two rows ever hear each other, they can't swap
     places for ever.  A shard takes in as many as its quota leaves room for, chosen by the hash of ``lead``,
     the lowest row heard, so that groups move as one.  It ends when no row asks to move or none may.
@@ -35,7 +94,9 @@ def propagate_shards(rows: DataFrame, links: DataFrame, shards: int, capacity: i
     links = saved(links.select(F.greatest("row", "to").alias("row"), F.least("row", "to").alias("to")).distinct(), "links")
     linked = (links.select("row", F.col("to").alias("lead")).union(links.select("to", "to"))
               .groupBy("row").agg(F.min("lead").alias("lead")))
-    places = saved(linked.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")), "shards")
+    shards = len(quotas)
+    places = saved(linked.join(leaders.select(F.col("row").alias("_row"), "shard"), F.col("row") == F.col("_row"), "left")
+                   .select("row", "lead", F.coalesce("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")).alias("shard")), "shards")
     for turn in range(rounds):
         heard = (links.join(places.select(F.col("row").alias("_to"), F.col("shard").alias("wish")), F.col("to") == F.col("_to"))
                  .groupBy("row", "wish").count()
@@ -46,7 +107,7 @@ def propagate_shards(rows: DataFrame, links: DataFrame, shards: int, capacity: i
         held = {r["shard"]: r["count"] for r in asked.groupBy("shard").count().collect()}
         wanted = {r["wish"]: r["count"] for r in asked.where("wish != shard").groupBy("wish").count().collect()}
         leave = {r["shard"]: r["count"] for r in asked.where("wish != shard").groupBy("shard").count().collect()}
-        open_ = [min(1.0, max(0.0, (capacity - held.get(s, 0) + leave.get(s, 0)) / wanted[s])) if s in wanted else 0.0
+        open_ = [min(1.0, max(0.0, (quotas[s] - held.get(s, 0) + leave.get(s, 0)) / wanted[s])) if s in wanted else 0.0
                  for s in range(shards)]
         if not any(open_):
             break
@@ -60,20 +121,19 @@ def _at(values: list[int], index: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v).cast("long") for v in values]), (index + 1).cast("int"))
 
 
-def even_shards(rows: DataFrame, places: DataFrame, shards: int) -> DataFrame:
-    """``row``, ``shard`` and ``slot`` with row counts at most one apart, moving as few linked rows as can be.
+def even_shards(rows: DataFrame, places: DataFrame, quotas: list[int]) -> DataFrame:
+    """``row``, ``shard`` and ``slot`` with ``quotas`` rows in each shard, moving as few linked rows as can be.
 
     Shards over their size give up rows from the end of their order, in which rows without links come last; these
     fill the shards below their size.
     """
+    shards = len(quotas)
     placed = saved(rows.select("row").join(places.withColumnRenamed("row", "_row"), F.col("row") == F.col("_row"), "left")
                    .select("row", F.lit(1).cast("long").alias("one"), F.col("lead").isNull().alias("free"),
                            F.coalesce("lead", "row").alias("lead"),
                            F.coalesce("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")).alias("shard")), "placed")
     held = {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()}
     counts = [held.get(s, 0) for s in range(shards)]
-    total = sum(counts)
-    quotas = [total // shards + (s < total % shards) for s in range(shards)]
     starts, spare, room = ([sum(v[:s]) for s in range(shards)] for v in (
         counts, [max(c - q, 0) for c, q in zip(counts, quotas)], [max(q - c, 0) for c, q in zip(counts, quotas)]))
     rank = F.col("first") - _at(starts, F.col("shard"))
@@ -88,19 +148,20 @@ def even_shards(rows: DataFrame, places: DataFrame, shards: int) -> DataFrame:
                         F.col("_moved") - _at(room, F.col("_target")) + _at(counts, F.col("_target"))).alias("slot")))
 
 
-def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int, few: int = 64) -> DataFrame:
     """Give every document a ``shard`` and a ``slot`` in it, with equal texts together where sizes allow.
 
     ``docs`` has ``doc_id`` and ``text``.  Returns ``doc_id``, ``size`` (bytes of the text, and 8 for the id),
     ``text_crc32``, ``shard`` and ``slot``.  Shards hold equally many rows, or one more.  Documents with equal texts are
-    linked and moved together by balanced label propagation; only a group larger than a shard is
-    kept in parts of that size.  A null text is like an empty one, but is linked with null texts only.  Repeated rows are
+    linked and moved together by balanced label propagation, towards a leader that chose a shard with room for
+    all of them (see ``group_seats``, also for ``few``).  A null text is like an empty one, but is linked with null texts only.  Repeated rows are
     rows of their own.
     """
     data = F.encode(F.coalesce("text", F.lit("")), "utf-8")
     rows = saved(docs.select("doc_id", (F.length(data) + 8).cast("long").alias("size"), F.crc32(data).alias("text_crc32"),
                              F.xxhash64("text", F.length("text")).alias("text"), F.monotonically_increasing_id().alias("row")), "rows")
-    capacity = max(rows.count() // shards, 1)
-    places = propagate_shards(rows, equal_text_links(rows, capacity), shards, capacity)
-    found = even_shards(rows, places, shards).withColumnRenamed("row", "_row")
+    total = rows.count()
+    quotas = [total // shards + (s < total % shards) for s in range(shards)]
+    links, leaders = equal_text_links(rows, group_seats(rows, quotas, few))
+    found = even_shards(rows, propagate_shards(leaders, links, quotas), quotas).withColumnRenamed("row", "_row")
     return rows.join(found, F.col("row") == F.col("_row")).select("doc_id", "size", "text_crc32", "shard", "slot")

@@ -161,6 +161,10 @@ def test_repeated_lines(docs, rows, empty):
         found = line_dedup.repeated_lines(docs, most=most).collect()
         assert len(found) == len(rows)
         assert {(r["doc_id"] is None, r["doc_id"] or 0, n) for r in found for n in r["removed"]} == want
+        stays = {p: min(g) for g in groups.values() for p in g}
+        for r in found:
+            assert [(k["doc_id"] is None, k["doc_id"] or 0, k["line"]) for k in r["kept"]] == [
+                stays[r["doc_id"] is None, r["doc_id"] or 0, n] for n in r["removed"]]
     cleaned = line_dedup.without_repeated_lines(docs)
     assert cleaned.columns == docs.columns and cleaned.count() == len(rows)
     assert line_dedup.without_repeated_lines(empty).count() == 0

@@ -122,7 +122,9 @@ def _similar(least: float):
 
 
 def repeated_lines(docs: DataFrame, least: float = 0.8, most: int = 2048) -> DataFrame:
-    """``key``, ``doc_id``, ``n_lines`` and ``removed``: the line numbers, from 0, that repeat another line.
+    """``key``, ``doc_id``, ``n_lines``, ``removed``: the line numbers, from 0, that repeat another line, and ``kept``.
+
+    ``kept`` holds, in the order of ``removed``, the ``doc_id`` and ``line`` number of the line that stays for each.
 
     Lines end at ``\\n``.  Two are linked if they are equal, or if their sets of nine-character shingles have
     a Jaccard similarity of at least ``least``.  Of each group of linked lines the first stays, in the order
@@ -147,20 +149,21 @@ def repeated_lines(docs: DataFrame, least: float = 0.8, most: int = 2048) -> Dat
     meeting = split_large(saved(words, "lines"), "group", "line", most)
     same = components(map_runs(meeting, "group", "a long, b long", _similar(least)))
 
-    places = lines.select("key", "doc_id", "number", "line")
-    first = (places.join(same, F.col("line") == F.col("node"), "left")
-             .groupBy(F.coalesce("component", "line").alias("group"))
-             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number", "key")).alias("first")))
-    stays = (first.groupBy("first.key").agg(F.collect_list("first.number").alias("stays"))
-             .withColumnRenamed("key", "_key"))
-    worded = F.transform(F.split(F.coalesce("text", F.lit("")), "\n", -1),
-                         lambda words, i: F.when(F.rlike(words, F.lit(HAS_WORD)), i))
-    numbers = docs.select(row_key("doc_id", "text").alias("key"), "doc_id",
-                          F.filter(worded, lambda i: i.isNotNull()).alias("numbers"))
-    return (numbers.join(stays, F.col("key") == F.col("_key"), "left")
-            .select("key", "doc_id", F.size("numbers").alias("n_lines"),
-                    F.array_sort(F.array_except("numbers", F.coalesce("stays", F.array().cast("array<int>"))))
-                    .alias("removed")))
+    places = saved(lines.select("key", "doc_id", "number", "line").join(same, F.col("line") == F.col("node"), "left")
+                   .select("key", "doc_id", "number", F.coalesce("component", "line").alias("group")), "places")
+    first = saved(places.groupBy(F.col("group").alias("_group"))
+                  .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number", "key")).alias("first"), F.count("*").alias("n"))
+                  .where("n > 1").select("_group", "first"), "first")
+    repeats = (places.join(first, F.col("group") == F.col("_group"))
+               .where((F.col("key") != F.col("first.key")) | (F.col("number") != F.col("first.number")))
+               .groupBy(F.col("key").alias("_key"))
+               .agg(F.array_sort(F.collect_set(F.struct("number", F.struct("first.doc_id", F.col("first.number").alias("line"))
+                                                        .alias("kept")))).alias("repeats")))
+    worded = F.filter(F.split(F.coalesce("text", F.lit("")), "\n", -1), lambda words: F.rlike(words, F.lit(HAS_WORD)))
+    sizes = docs.select(row_key("doc_id", "text").alias("key"), "doc_id", F.size(worded).alias("n_lines"))
+    none = F.array().cast(repeats.schema["repeats"].dataType)
+    return (sizes.join(repeats, F.col("key") == F.col("_key"), "left").withColumn("repeats", F.coalesce("repeats", none))
+            .select("key", "doc_id", "n_lines", F.col("repeats.number").alias("removed"), F.col("repeats.kept").alias("kept")))
 
 
 def without_repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:

@@ -56,10 +56,10 @@ def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Which lines of every document repeat another line, exactly or nearly."""
+    """Which lines of every document repeat another line, exactly or nearly, and which line is kept for each."""
     docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
     found = line_dedup.repeated_lines(docs)
-    return found.select("doc_id", "n_lines", F.size("removed").alias("n_removed"), "removed")
+    return found.select("doc_id", "n_lines", F.size("removed").alias("n_removed"), "removed", "kept")
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

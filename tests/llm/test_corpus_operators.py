@@ -12,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from trialspark.llm import (boosted_trees, embedding_dedup, line_dedup, mixing, packing, passage_dedup,
@@ -184,7 +185,9 @@ def test_simhash_groups(docs, rows, empty):
         assert Counter(map(tuple, simhash.near_duplicates(docs, most=most).collect())) == want
     stay = simhash.one_of_each(docs)
     assert stay.columns == docs.columns
-    assert {r["doc_id"] for r in stay.collect()} == set(root.values()) | {None}
+    assert sorted(r["doc_id"] for r in stay.collect()) == sorted(set(root.values()))
+    unnamed = docs.where("doc_id is null or doc_id = 3").withColumn("doc_id", F.lit(None).cast("long"))
+    assert simhash.one_of_each(unnamed.union(unnamed)).count() == 2
     assert simhash.near_duplicates(empty).count() == 0
 
 

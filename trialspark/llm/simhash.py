@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialspark.llm.tables import map_batches, saved, texts
+from trialspark.llm.tables import map_batches, row_key, saved, texts
 from trialspark.llm.unions import components, link_runs, map_runs, split_large
 
 SEED = 42
@@ -106,8 +106,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, most:
 
 
 def one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The documents that name their group of near-duplicates; rows with a null id all stay."""
-    found = near_duplicates(docs, shingle, distance)
-    others = found.where("doc_id != component_id").select(F.col("doc_id").alias("_other")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("_id"))
-    return rows.join(others, F.col("_id") == F.col("_other"), "left_anti").select("doc.*")
+    """One row of each group of near-duplicates: that with the lowest id, then the lowest key of its contents.
+
+    A null id comes last.  Rows are numbered first, so that repeated rows and rows without an id are told apart.
+    """
+    rows = saved(docs.select(F.struct("*").alias("doc"), row_key(*docs.columns).alias("key"),
+                             F.monotonically_increasing_id().alias("row")), "rows")
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle, distance)
+    order = F.struct(F.col("id").isNull(), "id", "key", "row")
+    stay = (rows.select(F.col("doc.doc_id").alias("id"), "key", "row").join(found, F.col("row") == F.col("doc_id"))
+            .groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first.row").alias("_row")))
+    return rows.join(stay, F.col("row") == F.col("_row"), "left_semi").select("doc.*")

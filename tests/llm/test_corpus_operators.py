@@ -229,6 +229,13 @@ def test_near_duplicate_vectors(spark):
     assert embedding_dedup.near_duplicate_vectors(vectors.limit(0)).count() == 0
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    rows = [(i, [1.0, float(i)], 0) for i in range(5)] + [(10, [1.0, 2.0, 3.0], 1), (11, [1.0, 2.0, 3.1], 1), (12, [1.0, 2.0, 3.0], 0)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in embedding_dedup.near_duplicate_vectors(vectors).collect()}
+    assert (found[10], found[11], found[12]) == ((1, 10), (1, 10), (0, 12))
+
+
 def test_curve_visits_neighbours():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     place = packing.curve_place(cells, bits=3)

@@ -56,27 +56,28 @@ def _unit(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _lengths(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.fromiter(map(len, vectors), np.int64, len(vectors))
+
+
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, leaf: int = 2000, sample: int = 20_000,
                            most: int = 1024) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for rows with ``vec_id``, ``embedding`` and ``label``.
 
-    Vectors of one label are linked if their cosine is at least ``least``.  Trees split space by random
-    projections; a vector near a split goes to both sides.  The trees are fitted to ``sample`` distinct vectors, so
+    Vectors of one label and length are linked if their cosine is at least ``least``.  Trees split space by random
+    projections, for each length on its own; a vector near a split goes to both sides.  The trees are fitted to ``sample`` distinct vectors, so
     that a leaf gets about ``leaf`` rows, and then every vector is filed.  Vectors are compared inside their
     leaves only, in double precision, and a pair that meets in several leaves counts in the first.  A leaf
     emits each vector's number of links and a spanning forest, not its pairs.  Leaves of over
     ``most`` vectors are compared in blocks.
 
-    Equal vectors are filed once and link with each other.  Vectors that are null, zero, of another length than
-    most, or hold null or non-finite numbers link with nothing, nor do rows without a label or id.
+    Equal vectors are filed once and link with each other.  Vectors that are null, zero, or hold null or
+    non-finite numbers link with nothing, nor do rows without a label or id.
     ``component_id`` is the smallest id reachable; ``kept`` marks the row that has it.
     """
-    size = vectors.where("embedding is not null").groupBy(F.size("embedding").alias("size")).count() \
-        .orderBy(F.desc("count"), "size").first()
     odd = F.exists("embedding", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
     norm = F.aggregate("embedding", F.lit(0.0), lambda total, v: total + v.cast("double") * v.cast("double"))
-    usable = (F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()
-              & (F.size("embedding") == (size["size"] if size else 0)) & ~odd & (norm > 0))
+    usable = (F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & ~odd & (norm > 0))
     point = F.when(F.coalesce(usable, F.lit(False)), F.xxhash64("label", "embedding"))
     rows = vectors.select("vec_id", "label", "embedding", point.alias("point"))
     points = saved(rows.where("point is not null").groupBy("point")
@@ -85,21 +86,30 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, leaf: int =
 
     chosen = points.orderBy(F.xxhash64("point"), "point").limit(sample).select("embedding").toArrow()["embedding"]
     share = len(chosen) / max(points.count(), 1)
-    x = _unit(chosen) if len(chosen) else np.zeros((0, 1))
+    sizes = _lengths(chosen)
     random = np.random.default_rng(5)
-    trees = [_grow(x, max(int(leaf * share), 16), random) for _ in range(TREES)]
+    trees = {}
+    for size in np.unique(sizes).tolist():
+        x = _unit(chosen.filter(pa.array(sizes == size)))
+        trees[size] = [_grow(x, max(int(leaf * share), 16), random) for _ in range(TREES)]
 
     def file(batch: pa.RecordBatch) -> dict:
         into: list[list[int]] = [[] for _ in range(batch.num_rows)]
-        number, unit = 0, _unit(batch.column("embedding"))
-        for tree in trees:
-            number = _leaves(tree, unit, np.arange(len(unit)), into, number)
+        sizes = _lengths(batch.column("embedding"))
+        for size in np.unique(sizes).tolist():
+            rows = np.flatnonzero(sizes == size)
+            number, unit = 0, _unit(batch.column("embedding").take(pa.array(rows)))
+            own: list[list[int]] = [[] for _ in rows]
+            for tree in trees.get(size, [None]):       # a length that the sample lacks is rare
+                number = _leaves(tree, unit, np.arange(len(unit)), own, number)
+            for row, leaves in zip(rows.tolist(), own):
+                into[row] = leaves
         return {c: batch.column(c) for c in ("first", "times", "label", "embedding")} | {"leaves": into}
 
     filed = saved(map_batches(points.drop("point"), "first long, times long, label string, "
                               "embedding array<float>, leaves array<int>", file), "leaves")
     meeting = (filed.select("*", F.posexplode("leaves").alias("at", "leaf"))
-               .withColumn("group", F.xxhash64("label", "leaf"))
+               .withColumn("group", F.xxhash64("label", F.size("embedding"), "leaf"))
                .withColumn("earlier", F.slice("leaves", 1, F.col("at"))).drop("leaves", "at", "leaf", "label"))
 
     def compare(table: pa.Table) -> dict:

@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialspark.llm import (embedding_dedup, line_dedup, mixing, packing, passage_dedup, quality, sharding, simhash,
-                            token_counts, url_filter)
-from trialspark.sources.tables import read_table
+from trialspark.llm import (embedding_dedup, exact_dedup, filter_audit, line_dedup, mixing, packing, passage_dedup,
+                            periodic_runs, quality, sharding, simhash, token_counts, url_filter)
+from trialspark.session import new_run_dir
+from trialspark.sources.tables import read_table, table_path
 
 SITE_RULES = (
     url_filter.site_rule("com/", "allow"),
@@ -92,3 +93,44 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     found = sharding.shard_documents(docs, shards=24)
     return found.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's passages that repeat back to back: their number, the most repetitive, and digests of all
+    and of the text without the repeats."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    # Runs come by start, then period, so the first of equally repetitive ones stays.
+    most = F.reduce("runs", F.lit(None).cast("struct<start: long, length: long, period: long>"), lambda best, run: F.when(
+        best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+CAPITALS, SYMBOLS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#$%&*|"
+#: Tests by a text's UTF-8 bytes and words: too short, few different words, many capitals, symbols.
+TEXT_FILTERS = {
+    "A": lambda raw, words: len(words) < 50,
+    "B": lambda raw, words: 100 * len(set(words)) < 65 * len(words),
+    "C": lambda raw, words: 100 * (len(raw) - len(raw.translate(None, CAPITALS))) > 5 * len(raw.decode()),
+    "D": lambda raw, words: len(raw.translate(None, SYMBOLS)) < len(raw),
+}
+
+
+def filter_order_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five filters remove from each source at every step of every order, and what good and toxic documents go."""
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text", "source"])
+    labels = (read_table(spark, base_dir, "labels", ["doc_id", "quality", "toxic"]).groupBy("doc_id")
+              .agg((F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic")))
+    failed = filter_audit.failed_filters(docs, TEXT_FILTERS, copy="E").join(labels, "doc_id", "left")
+    audit = filter_audit.audit_orders(failed.withColumn("source", F.coalesce("source", F.lit(""))), "ABCDE")
+    return audit.withColumnRenamed("source", "part")
+
+
+def exact_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's group of equal texts, met as a stream, and whether it is the one that stays."""
+    path = table_path(base_dir, "documents")
+    groups = exact_dedup.remember_texts(exact_dedup.stored_texts(spark, path, stream=True), new_run_dir(spark, "texts"))
+    return exact_dedup.exact_duplicates(exact_dedup.stored_texts(spark, path), groups).withColumnRenamed("digest", "text_sha256")

@@ -72,7 +72,7 @@ def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
     groups = saved(groups, "groups").withColumnRenamed("key", "_key")
     limit = (groups.agg(F.sum("group_size")).first()[0] or 0) / 1000
     hot = groups.where(F.col("group_size") > limit)
-    rest = groups.where(F.col("group_size") <= limit).toDF("_key", "_last", "_size")
+    rest = groups.where(F.col("group_size") <= limit).toDF("_key", "_last", "_size").hint("merge")
     found = rows.join(F.broadcast(hot), F.col("key") == F.col("_key"), "left").drop("_key")
     own = F.concat(F.lit("found "), F.col("place.row_index").cast("string"))
     return (found.withColumn("_at", F.when(F.col("last").isNull(), F.col("key")).otherwise(own))

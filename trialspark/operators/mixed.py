@@ -240,7 +240,10 @@ GROUPS_PER_PARTITION = 100_000
 
 def _compact(groups: DataFrame) -> DataFrame:
     """Merge the checkpointed per-group rows into as few partitions as their count needs."""
-    wanted = max(1, -(-groups.count() // GROUPS_PER_PARTITION))
+    count = groups.count()
+    if not count:
+        raise ValueError("no rows to fit a model to")
+    wanted = -(-count // GROUPS_PER_PARTITION)
     current = groups.rdd.getNumPartitions()
     return groups.coalesce(wanted) if wanted < current else groups
 

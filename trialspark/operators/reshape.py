@@ -21,22 +21,16 @@ def to_wide(df: DataFrame, unit: Sequence[str], name: str, value: str,
     """One row per unit and a column per listed name, in the listed order.
 
     The names are given, never discovered, so the output schema is stable and the pivot needs
-    no extra job.  Each (unit, name) must hold at most one value.
+    no extra job.  A name that a unit holds twice fails the job, which names both.
     """
+    twice = F.raise_error(F.concat(F.lit("two values of "), F.first(qcol(name)), F.lit(" for "),
+                                   F.to_json(F.struct(*[F.first(qcol(u)).alias(u) for u in unit]))))
     wide = (df.groupBy(*[qcol(u) for u in unit])
               .pivot(name, list(names))
-              .agg(F.first(qcol(value))))
+              .agg(F.when(F.count(F.lit(1)) > 1, twice).otherwise(F.first(qcol(value)))))
     return wide.select(*[qcol(u) for u in unit], *[qcol(n) for n in names])
 
 
-def assert_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fail the job when a key occurs twice; returns ``df`` unchanged otherwise."""
-    dup = df.groupBy(*[qcol(k) for k in keys]).count().filter(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise ValueError(f"duplicate key {[dup[0][k] for k in keys]} in reshape")
-    return df
-
-
 def filled_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
     """The columns with at least one non-null value, in the given order (one aggregate job)."""
     if not columns:
@@ -50,11 +44,3 @@ def drop_empty_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     candidates = [c for c in df.columns if c not in keep]
     filled = set(filled_columns(df, candidates))
     return df.select(*[qcol(c) for c in df.columns if c in keep or c in filled])
-
-
-def spread_sessions(df: DataFrame, unit: Sequence[str], session: str, value: str,
-                    labels: dict) -> DataFrame:
-    """One row per unit with a column per session, named by ``labels`` {session: column}."""
-    wide = df.groupBy(*[qcol(u) for u in unit]).pivot(session, list(labels)).agg(F.first(qcol(value)))
-    return wide.select(*[qcol(u) for u in unit],
-                       *[qcol(str(k)).alias(v) for k, v in labels.items()])

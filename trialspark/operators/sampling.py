@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from trialspark.functions.columns import qcol
+from trialspark.session import new_run_dir
+from trialspark.sources.versioned import publish_version
 
 
 def seeded_key(seed: int, row_id: str) -> Column:
@@ -47,6 +49,27 @@ def number_within(df: DataFrame, by: Sequence[str], order: Sequence[str], name:
     return df.withColumn(name, F.row_number().over(w).cast("int"))
 
 
+def number_all(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """1-based position of each row in the whole table, by the given order, without gaps.
+
+    Rows are sorted across the cluster and written once with their place in their partition.  One count per partition
+    then says how many rows lie before it, so no task sees more than its own partition.  The order must be total for
+    positions that don't depend on how the rows arrive.
+    """
+    spark = df.sparkSession
+    place = F.monotonically_increasing_id()
+    ordered = df.orderBy(*[qcol(o).asc_nulls_last() for o in order]).withColumns(
+        {"_part": F.shiftright(place, 33), name: place.bitwiseAND(F.lit((1 << 33) - 1))})
+    placed = spark.read.parquet(publish_version(ordered, f"{new_run_dir(spark, 'positions')}/rows"))
+    counts = {r["_part"]: r["count"] for r in placed.groupBy("_part").count().collect()}
+    before, starts = 1, []
+    for part in range(max(counts, default=-1) + 1):
+        starts.append(before)
+        before += counts.get(part, 0)
+    first = F.array(*[F.lit(s).cast("long") for s in starts or [1]])
+    return placed.withColumn(name, qcol(name) + first[F.col("_part").cast("int")]).drop("_part")
+
+
 def pair_by_ordinal(df: DataFrame, by: Sequence[str], condition: str, a, b, value: str,
                     order: Sequence[str], k: str = "k") -> DataFrame:
     """Pair the k-th row of condition ``a`` with the k-th row of condition ``b`` in each group.

@@ -21,12 +21,13 @@ from pyspark.sql.window import Window
 from trialspark.functions.columns import count_filled, first_filled, key_from_template, qcol
 from trialspark.operators.inference import t_test
 from trialspark.operators.outliers import flag_outliers
-from trialspark.operators.reshape import filled_columns, to_wide
+from trialspark.operators.reshape import drop_empty_columns, to_wide
 from trialspark.operators.sampling import exact_half_label
 from trialspark.operators.summarize import describe_scores, summarize_cells
 from trialspark.session import shared_dir
+from trialspark.sources.csv_io import EXPORT_FORMAT, read_scores_csv, scan_trial_csv
 from trialspark.sources.tables import MARKER_TRIALS, distinct_lines, read_table
-from trialspark.sources.versioned import publish_version
+from trialspark.sources.versioned import publish_ordered_files, publish_version
 
 
 @dataclass(frozen=True)
@@ -264,6 +265,17 @@ def marker_participant_scores(spark: SparkSession, base_dir: str,
     return scores_from_lines(read_marker_lines(spark, base_dir, design), design)
 
 
+def scores_of_run_files(spark: SparkSession, folder: str, design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
+    """The same scores from a folder of raw run files, as the lab delivers them: one headed CSV per run.
+
+    Files may order their columns differently and lack some.  ``source_file`` is the path below the folder.
+    """
+    kinds = {c: "string" if c in design.factors else "double" for c in design.raw_columns}
+    schema = ", ".join(["participant string", *[f"`{c}` {kind}" for c, kind in kinds.items()]])
+    lines = scan_trial_csv(spark, folder, schema).withColumn("row_id", F.col("row_pos").cast("long"))
+    return scores_from_lines(lines, design)
+
+
 def marker_cell_summary(spark: SparkSession, base_dir: str,
                         design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
     """Every file's cells, including those with no key (Size), before any reshaping."""
@@ -459,10 +471,9 @@ def marker_half_complement(spark: SparkSession, base_dir: str,
     kept = kept_marker_trials(spark, base_dir, design)
     group = Window.partitionBy("source_file", "task", *design.factor_names)
     drawn = F.md5(F.concat(F.lit(f"{seed}:"), F.col("row_id").cast("string")).cast("binary"))
-    sample = (kept.withColumn("_place", F.row_number().over(group.orderBy(drawn, "row_id")))
-              .withColumn("_size", F.count(F.lit(1)).over(group))
-              .filter(F.col("_place") <= F.bround(F.col("_size") / 2.0, 0)).select("row_id"))
-    return complement(kept.select("row_id", "source_file", "task"), sample, ["row_id"])
+    return (kept.withColumn("_place", F.row_number().over(group.orderBy(drawn, "row_id")))
+            .withColumn("_size", F.count(F.lit(1)).over(group))
+            .filter(F.col("_place") > F.bround(F.col("_size") / 2.0, 0)).select("row_id", "source_file", "task"))
 
 
 def complement(rows: DataFrame, sample: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -478,9 +489,9 @@ def approx_rt_quantiles(spark: SparkSession, base_dir: str,
     ``percentile_approx`` keeps a bounded summary per task and merges summaries across tasks,
     so memory does not grow with the number of trials.
     """
-    lines = read_marker_lines(spark, base_dir, design)
-    trials = label_marker_lines(distinct_lines(lines, unit="source_file"), design).filter(
+    labelled = label_marker_lines(read_marker_lines(spark, base_dir, design), design).filter(
         F.col("task").isNotNull() & F.col("rt").isNotNull())
+    trials = distinct_lines(labelled.select("row_id", "source_file", "task", "rt"), unit="source_file")
     q = F.percentile_approx("rt", [0.5, 0.9, 0.99], accuracy)
     return trials.groupBy("task").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "task", "n", F.col("_q")[0].alias("q50"), F.col("_q")[1].alias("q90"),
@@ -545,8 +556,8 @@ def widen_scores(scores: DataFrame, design: MarkerDesign = DEFAULT_DESIGN) -> Da
     named = scores.withColumn("name", F.concat_ws(" - ", "cell_key", "measure"))
     names = wide_names(scores, design)
     wide = to_wide(named, ["source_file", "participant"], "name", "value", names)
-    keep = filled_columns(wide, names)
-    return wide.select("participant", "source_file", *[qcol(n) for n in keep])
+    return drop_empty_columns(wide.select("participant", "source_file", *[qcol(n) for n in names]),
+                              keep=["participant", "source_file"])
 
 
 def widen_split_scores(split: DataFrame, participants: DataFrame,
@@ -557,8 +568,8 @@ def widen_split_scores(split: DataFrame, participants: DataFrame,
     names = wide_names(split, design, suffixes=(" s1", " s2"))
     wide = to_wide(named.join(participants, "source_file", "left"),
                    ["source_file", "participant"], "name", "value", names)
-    keep = filled_columns(wide, names)
-    return wide.select("participant", "source_file", *[qcol(n) for n in keep])
+    return drop_empty_columns(wide.select("participant", "source_file", *[qcol(n) for n in names]),
+                              keep=["participant", "source_file"])
 
 
 def write_wide_scores(spark: SparkSession, base_dir: str, table_dir: str,
@@ -612,6 +623,33 @@ def marker_split_scores_wide(spark: SparkSession, base_dir: str,
     return spark.read.parquet(write_wide_split_scores(spark, base_dir, table_dir, design, seed))
 
 
+def marker_scores_csv_export(spark: SparkSession, base_dir: str, design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
+    """Export both wide tables as ``Everything.csv`` and ``Split.csv`` and return what the files hold.
+
+    Both files appear together in a new version of one export folder, their lines in the order of the run files' paths,
+    with ``NA`` for missing scores.  Returns every line's scores: file, line, participant and the score's column.
+    """
+    tables = {"Everything.csv": marker_scores_wide(spark, base_dir, design),
+              "Split.csv": marker_split_scores_wide(spark, base_dir, design)}
+    version = publish_ordered_files(tables, f"{shared_dir(spark)}/trialspark/tables/marker_scores_csv",
+                                    order=["source_file"], without=["source_file"], **EXPORT_FORMAT)
+    return exported_scores(spark, version, "Everything.csv").unionByName(exported_scores(spark, version, "Split.csv"))
+
+
+def exported_scores(spark: SparkSession, export_dir: str, csv_file: str) -> DataFrame:
+    """An exported table melted to a row per line and score column, as read from its file.
+
+    A quoted field may hold line breaks, so one task streams the file, and its row ids are the lines' order.
+    """
+    back = read_scores_csv(spark, f"{export_dir}/{csv_file}")
+    names = back.columns[1:]
+    scores = F.array(*[F.struct(F.lit(i).alias("column_no"), F.lit(n).alias("column_name"),
+                                qcol(n).cast("double").alias("value")) for i, n in enumerate(names, 2)])
+    lines = back.select((F.monotonically_increasing_id() + 1).alias("line"),
+                        F.nullif("participant", F.lit("")).alias("participant"), scores.alias("scores"))
+    return lines.select(F.lit(csv_file).alias("csv_file"), "line", "participant", F.inline("scores"))
+
+
 def marker_measure_rows(kept: DataFrame, design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
     """Each kept trial once per reported measure of its task: file, cell key, measure, value."""
     choice = None

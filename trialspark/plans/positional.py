@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from trialspark.functions.columns import by_position, key_from_template, nan_to_null, qcol, recode
 from trialspark.functions.columns import relative_error
 from trialspark.operators.outliers import outlier_flag, with_group_moments
-from trialspark.operators.reshape import to_long, to_wide
+from trialspark.operators.reshape import to_long
 from trialspark.operators.summarize import summarize_cells
 from trialspark.plans.marker import file_first_values, gated
 from trialspark.session import new_run_dir, shared_dir
-from trialspark.sources.csv_io import write_scores_csv
+from trialspark.sources.csv_io import EXPORT_FORMAT, read_scores_csv, scan_trial_csv
 from trialspark.sources.tables import POSITIONAL_TRIALS, distinct_lines, read_table
-from trialspark.sources.versioned import publish_version
+from trialspark.sources.versioned import publish_ordered_files, publish_version
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,9 @@ RAW_COLUMNS = ["row_id", "source_file", "row_pos", "cueTaskResponseKey_rt",
                "CRApresentationResponseKey_rt", "insightReportKey_keys", "answerKey_corr",
                "resp_rt", "resp_corr", "congruence", "report", "facesResponseKey_rt",
                "facesRatingKey_keys", "curSep", "spacing", "subcond"]
+#: The columns of raw run files and their types.
+RUN_FILE_COLUMNS = {c: {"cueCondition": "bigint", "cueFocus": "string", "congruence": "string", "report": "string",
+                        "subcond": "string"}.get(c, "double") for c in RAW_COLUMNS[3:]}
 
 # The 23 reported scores, in output order, after the ``Filename`` column.
 SCORE_COLUMNS = (
@@ -187,16 +190,33 @@ def positional_scores(spark: SparkSession, base_dir: str,
     (see :func:`positional_missing_cells` for the strict check).  A stray Cue focus on lines of
     another task does not split that task's cell.
     """
-    kept = kept_positional_trials(spark, base_dir, design).withColumn("cell_key", positional_cell_key())
-    cells = summarize_cells(kept, ["source_file", "cell_key"], _MEANS)
-    named = cells.select("source_file", "cell_key", F.explode(F.array(*[
-        F.struct(F.concat(F.col("cell_key"), F.lit(" - " + m)).alias("name"),
-                 F.col(MEASURE_COLUMN[m]).alias("value")) for m in MEASURE_COLUMN])).alias("_s"))
-    named = named.select("source_file", "_s.name", "_s.value").filter(F.col("name").isin(*SCORE_COLUMNS))
-    files = read_positional_lines(spark, base_dir).select("source_file").distinct()
-    wide = to_wide(named, ["source_file"], "name", "value", SCORE_COLUMNS)
-    wide = files.join(wide, "source_file", "left")
-    return wide.select(F.col("source_file").alias("Filename"), *[qcol(c) for c in SCORE_COLUMNS])
+    return wide_scores(read_positional_lines(spark, base_dir), design)
+
+
+def flagged_lines(lines: DataFrame, design: PositionalDesign = DEFAULT_DESIGN) -> DataFrame:
+    """All distinct lines with their cell key, which is null where cleaning drops them or no task holds them."""
+    labelled = label_positional_lines(distinct_lines(lines, unit="source_file"), design)
+    flagged = flag_positional_trials(labelled, design)
+    return flagged.withColumn("cell_key", F.when(~F.col("deleted"), positional_cell_key()))
+
+
+def wide_scores(lines: DataFrame, design: PositionalDesign = DEFAULT_DESIGN) -> DataFrame:
+    """The score row of every file that has a line, in one pass over the lines and one shuffle by file."""
+    means = []
+    for name in SCORE_COLUMNS:
+        cell, measure = name.rsplit(" - ", 1)
+        means.append(F.avg(F.when(F.col("cell_key") == cell, F.col(MEASURE_SOURCE[measure]))).alias(name))
+    return flagged_lines(lines, design).groupBy(F.col("source_file").alias("Filename")).agg(*means)
+
+
+def scores_of_run_files(spark: SparkSession, folder: str, design: PositionalDesign = DEFAULT_DESIGN) -> DataFrame:
+    """The scores, one per row, from a folder of raw run files: one headed CSV per run.
+
+    A line's place in its file tells its task.  ``Filename`` is the path below the folder.
+    """
+    columns = [f"`{c}` {kind}" for c, kind in RUN_FILE_COLUMNS.items()]
+    lines = scan_trial_csv(spark, folder, ", ".join(columns)).withColumn("row_id", F.col("row_pos").cast("long"))
+    return to_long(wide_scores(lines, design), ["Filename"], SCORE_COLUMNS, "score", "value")
 
 
 def positional_scores_long(spark: SparkSession, base_dir: str,
@@ -219,13 +239,10 @@ def positional_missing_cells(spark: SparkSession, base_dir: str,
 
 def _lacking_cells(spark: SparkSession, base_dir: str, design: PositionalDesign) -> DataFrame:
     """Every file with the array of required cells that no kept row of it falls in."""
-    kept = kept_positional_trials(spark, base_dir, design).withColumn("cell_key", positional_cell_key())
-    present = kept.groupBy("source_file").agg(F.collect_set("cell_key").alias("_present"))
-    files = read_positional_lines(spark, base_dir).select("source_file").distinct()
+    lines = flagged_lines(read_positional_lines(spark, base_dir), design)
     required = F.array(*[F.lit(c) for c in REQUIRED_CELLS])
-    missing = F.array_except(required, F.coalesce(F.col("_present"), F.array().cast("array<string>")))
-    return files.join(present, "source_file", "left").select(
-        "source_file", F.array_sort(missing).alias("missing_cells"))
+    missing = F.array_except(required, F.collect_set("cell_key"))
+    return lines.groupBy("source_file").agg(F.array_sort(missing).alias("missing_cells"))
 
 
 def positional_scores_strict(spark: SparkSession, base_dir: str,
@@ -276,31 +293,25 @@ def positional_file_quality(spark: SparkSession, base_dir: str, last_task_line:
 def obw_relative_error(spark: SparkSession, base_dir: str,
                        design: PositionalDesign = DEFAULT_DESIGN) -> DataFrame:
     """Signed relative error of chosen against true separation on every OBW line (a fraction)."""
-    lines = distinct_lines(read_positional_lines(spark, base_dir), unit="source_file")
+    columns = ["row_id", "source_file", "row_pos", "curSep", "spacing", "subcond"]
+    lines = distinct_lines(read_table(spark, base_dir, POSITIONAL_TRIALS, columns), unit="source_file")
     lo, hi = next((lo, hi) for t, lo, hi in design.ranges if t == "OBW")
     return lines.filter(F.col("row_pos").between(lo, hi)).select(
         "row_id", "source_file", "subcond",
         relative_error(_clean("curSep"), _clean("spacing")).alias("rel_error"))
 
 
-def write_positional_scores_csv(spark: SparkSession, base_dir: str, export_dir: str,
-                                design: PositionalDesign = DEFAULT_DESIGN) -> str:
-    """Publish the wide scores as a headed CSV (``NA`` for missing) in a new export version."""
-    return write_scores_csv(positional_scores(spark, base_dir, design), export_dir)
-
-
 def scores_csv_export(spark: SparkSession, base_dir: str,
                       design: PositionalDesign = DEFAULT_DESIGN) -> DataFrame:
-    """Export the wide scores as a headed CSV and report the rows written per file.
+    """Export the wide scores as one headed CSV, ``Everything.csv``, and report the rows written per file.
 
-    The export has one folder under the shared folder, in which every run publishes a new version;
-    the counts come from reading that version back, so they confirm what was actually written.
+    Every run publishes a new version of the export folder, with ``NA`` for missing scores;
+    the counts come from reading the file back, so they confirm what was actually written.
     """
-    from trialspark.sources.csv_io import read_scores_csv
-
-    export_dir = f"{shared_dir(spark)}/trialspark/tables/positional_scores_csv"
-    version = write_positional_scores_csv(spark, base_dir, export_dir, design)
-    back = read_scores_csv(spark, version)
+    version = publish_ordered_files({"Everything.csv": positional_scores(spark, base_dir, design)},
+                                    f"{shared_dir(spark)}/trialspark/tables/positional_scores_csv",
+                                    order=["Filename"], **EXPORT_FORMAT)
+    back = read_scores_csv(spark, f"{version}/Everything.csv")
     return back.groupBy("Filename").agg(F.count(F.lit(1)).alias("rows_written"))
 
 

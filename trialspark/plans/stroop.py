@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from trialspark.functions.columns import round_even
 from trialspark.operators.inference import (ICC_COLUMNS, correlation_test, icc_agreement,
                                             t_test)
-from trialspark.operators.sampling import exact_half_label, pair_by_ordinal, seeded_key
+from trialspark.operators.sampling import exact_half_label, number_all, pair_by_ordinal, seeded_key
 from trialspark.operators.splithalf import SplitHalfSpec, split_half
 from trialspark.operators.summarize import condition_contrast, describe_scores, pearson
+from trialspark.session import new_run_dir, shared_dir
+from trialspark.sources.csv_io import list_run_files, scan_headerless_csv
 from trialspark.sources.tables import SESSION_TRIALS, distinct_lines, read_table
+from trialspark.sources.versioned import publish_version
 
 # Congruent, neutral and incongruent condition codes.
 CONGRUENT, NEUTRAL, INCONGRUENT = 0, 1, 2
@@ -29,6 +32,8 @@ FILE_PATTERN = r"^stroop_(.+)_([12])\.csv$"
 HALF_SEED = 1234
 
 _RAW = ["row_id", "file_name", "Block", "Trial", "Condition", "Correct", "RT"]
+#: The fields of a session file, which has no header.
+SESSION_FILE_SCHEMA = "Block int, Trial int, Unused string, Condition int, Correct int, RT double"
 TRIAL_COLUMNS = ["row_id", "subject", "session", "block", "trial", "condition", "correct", "rt"]
 
 
@@ -118,9 +123,6 @@ def session_trials_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     The three outputs are written as fresh versions under the shared folder; the returned table
     is the published trial table read back.
     """
-    from trialspark.session import new_run_dir
-    from trialspark.sources.versioned import publish_version
-
     lines = read_session_lines(spark, base_dir)
     run = new_run_dir(spark, "session_trials_ingest")
     trial_path = publish_version(tag_trials(lines), f"{run}/trials")
@@ -168,9 +170,6 @@ def session_trial_sequence_check(spark: SparkSession, base_dir: str) -> DataFram
 
     The failing files are written to a fresh quarantine folder under the shared folder.
     """
-    from trialspark.session import new_run_dir
-    from trialspark.sources.versioned import publish_version
-
     checks = trial_sequence_check(read_session_lines(spark, base_dir))
     path = publish_version(checks, new_run_dir(spark, "session_trial_sequence_check") + "/all")
     checked = spark.read.parquet(path)
@@ -197,6 +196,18 @@ def stroop_effect_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return effect_scores(session_trials(spark, base_dir))
 
 
+def effects_of_session_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The effects from a folder of raw session files: headerless CSVs named by subject and session.
+
+    Files whose name yields no subject or session are listed in a quarantine table under the shared folder.
+    """
+    files = list_run_files(spark, folder)
+    publish_version(files.filter(subject_of(F.col("file_name")).isNull()),
+                    f"{shared_dir(spark)}/trialspark/tables/badly_named_session_files")
+    lines = scan_headerless_csv(spark, folder, schema=SESSION_FILE_SCHEMA)
+    return effect_scores(tag_trials(lines.withColumn("row_id", F.col("row_pos").cast("long"))))
+
+
 def effect_descriptives_of(effects: DataFrame) -> DataFrame:
     return describe_scores(effects, ["session"], "effect", skip_nulls=False)
 
@@ -290,9 +301,6 @@ def retest_report(spark: SparkSession, base_dir: str) -> DataFrame:
     The effect scores are computed once and written, and the four analyses read that copy, so
     the trial scan and the subject shuffle happen once whatever the report's size.
     """
-    from trialspark.session import new_run_dir
-    from trialspark.sources.versioned import publish_version
-
     run = new_run_dir(spark, "retest_report")
     effects_path = publish_version(stroop_effect_scores(spark, base_dir), f"{run}/effects")
     effects = spark.read.parquet(effects_path)
@@ -338,6 +346,17 @@ def stroop_trial_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return trial_pairs(session_trials(spark, base_dir))
 
 
+def stroop_pair_row_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All paired trials of the study in one running order, by subject, session and pair.
+
+    Subjects are numbered too, in the same order; one without pairs still uses up a number.
+    """
+    trials = session_trials(spark, base_dir)
+    subjects = number_all(trials.select("subject").distinct(), ["subject"], "subj_num")
+    pairs = number_all(trial_pairs(trials).select("subject", "session", "k"), ["subject", "session", "k"], "rowid")
+    return pairs.join(subjects, "subject").select("rowid", "subj_num", "subject", "session", "k")
+
+
 def stratified_half_sample(spark: SparkSession, base_dir: str, seed: int = HALF_SEED
                            ) -> DataFrame:
     """Exact seeded half of every subject x session x condition stratum, as a label per trial."""

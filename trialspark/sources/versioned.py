@@ -11,8 +11,12 @@ from __future__ import annotations
 import time
 import uuid
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from trialspark.functions.columns import qcol
+
 _PREFIX = "v="
 
 
@@ -34,6 +38,31 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system, as Spark's file columns state it."""
+    fs, hpath = _fs_and_path(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
+def publish_ordered_files(tables: Mapping[str, DataFrame], table_dir: str, order: Sequence[str], without: Sequence[str] = (),
+                          fmt: str = "csv", **options) -> str:
+    """Publish each table as one file of the given name, its rows in ``order``, all in one new version.
+
+    Columns in ``without`` are left out of the files.  A single file needs a single writer: one task per file
+    streams the sorted partitions into it, one after the other, and holds none of them whole.  Readers see the new files
+    together once all are complete.  Returns the version folder.
+    """
+    version = f"{table_dir.rstrip('/')}/{_version_name()}"
+    for name, df in tables.items():
+        parts = f"{version}/_{name}"
+        (df.orderBy(*[qcol(c) for c in order]).drop(*without).coalesce(1)
+         .write.mode("errorifexists").format(fmt).options(**options).save(parts))
+        fs, written = _fs_and_path(df.sparkSession, f"{parts}/part-*")
+        fs.rename(fs.globStatus(written)[0].getPath(), _fs_and_path(df.sparkSession, f"{version}/{name}")[1])
+    fs.create(_fs_and_path(df.sparkSession, f"{version}/_SUCCESS")[1]).close()
+    return version
+
+
 def list_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Complete versions of the table, oldest first."""
     fs, root = _fs_and_path(spark, table_dir)

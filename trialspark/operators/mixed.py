@@ -11,11 +11,11 @@ alone (beta = A_xx^-1 A_xy, sigma^2 = rss / (N - p)).
 
 Plan.  One ``groupBy(group)`` turns the trials into one row of cross-products per group (a hash
 aggregate with map-side partial sums); that table is checkpointed to the shared folder.  Each
-optimiser step is one Spark job: ``mapInPandas`` evaluates a whole stencil of candidate
-``theta`` values against every group of a partition with batched NumPy linear algebra and emits
-fixed-size partial sums per candidate, which a small aggregate adds up.  Only those sums reach
-the driver, so a fit costs a few dozen jobs whatever the number of groups.  The optimiser is a
-damped Newton method on a finite-difference stencil, followed by a batched line search.
+optimiser step is one Spark job: ``mapInPandas`` evaluates several candidate ``theta`` values
+against every group of a partition with batched NumPy linear algebra and emits fixed-size
+partial sums per candidate, which a small aggregate adds up: ``A``, ``sum log det M_g`` and their
+derivatives by ``theta``.  Only those sums reach the driver, so a fit costs about ten jobs
+whatever the number of groups.
 
 GLS.  ``y = X beta + e`` with errors inside a group correlated by a free correlation matrix over
 a small set of occasions.  Groups sharing the same observed occasions share their correlation
@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialspark.functions.columns import qcol
+from trialspark.operators.newton import Point, minimize
 from trialspark.session import ensure_checkpoint_dir, ship_package
 
 LOG_2PI = math.log(2.0 * math.pi)
@@ -162,30 +163,34 @@ def _batch_arrays(pdf: pd.DataFrame, q: int, pw: int):
 
 
 def _evaluate_partition(batches, thetas: list[np.ndarray], q: int, pw: int):
-    """Per candidate: sum of log det M_g and the flattened sum of A_g over one partition."""
-    logdet = np.zeros(len(thetas))
-    a_sum = np.zeros((len(thetas), pw, pw))
+    """Per candidate: the sums of log det M_g and A_g over one partition, then their derivatives by each parameter.
+
+    ``sums`` holds, for the value and then for each parameter, the log determinant and the flattened matrix.
+    """
+    places = list(zip(*np.tril_indices(q)))
+    sums = np.zeros((len(thetas), 1 + len(places), 1 + pw * pw))
     n_total = 0
     for pdf in batches:
         if pdf.empty:
             continue
         zz, zw, ww = _batch_arrays(pdf, q, pw)
         n_total += int(pdf["n"].sum())
-        eye = np.eye(q)
         for c, theta in enumerate(thetas):
             L = _lower(theta, q)
-            M = eye + np.einsum("ji,gjk,kl->gil", L, zz, L)
-            U = np.einsum("ji,gjk->gik", L, zw)
-            sign, ld = np.linalg.slogdet(M)
-            logdet[c] += ld.sum()
-            sol = np.linalg.solve(M, U)
-            a_sum[c] += (ww - np.einsum("gji,gjk->gik", U, sol)).sum(axis=0)
-    rows = {"cand": np.arange(len(thetas), dtype=np.int32), "logdet": logdet,
-            "n": np.full(len(thetas), n_total, dtype=np.int64)}
-    for i in range(pw):
-        for j in range(pw):
-            rows[f"a{i}_{j}"] = a_sum[:, i, j]
-    yield pd.DataFrame(rows)
+            zl = zz @ L
+            M = np.eye(q) + L.T @ zl
+            U = L.T @ zw
+            inverse = np.linalg.inv(M)
+            sol = inverse @ U
+            sums[c, 0, 0] += np.linalg.slogdet(M)[1].sum()
+            sums[c, 0, 1:] += (ww - U.transpose(0, 2, 1) @ sol).sum(axis=0).ravel()
+            for k, (i, j) in enumerate(places, 1):
+                # L changes in one place, so L'Z'ZL changes in row and column j by row i of Z'ZL.
+                sums[c, k, 0] += 2 * np.einsum("gb,gb->", inverse[:, j], zl[:, i])
+                half = sol[:, j, :, None] * (np.einsum("gb,gbw->gw", zl[:, i], sol) - zw[:, i])[:, None, :]
+                sums[c, k, 1:] += (half + half.transpose(0, 2, 1)).sum(axis=0).ravel()
+    yield pd.DataFrame({"cand": np.arange(len(thetas), dtype=np.int32), "n": np.full(len(thetas), n_total, dtype=np.int64),
+                        **{f"s{i}": column for i, column in enumerate(sums.reshape(len(thetas), -1).T)}})
 
 
 def _criterion(logdet: float, A: np.ndarray, n: int, p: int):
@@ -203,6 +208,18 @@ def _criterion(logdet: float, A: np.ndarray, n: int, p: int):
     return crit, beta, sigma2
 
 
+def _criterion_point(sums: np.ndarray, n: int, p: int) -> Point:
+    """The criterion with its gradient, from the sums and their derivatives; (beta, sigma^2, A, n) are its details."""
+    A, *slopes = sums[:, 1:].reshape(-1, p + 1, p + 1)
+    crit, beta, sigma2 = _criterion(sums[0, 0], A, n, p)
+    if beta is None:
+        return Point(math.inf, np.zeros(len(slopes)))
+    against = np.append(-beta, 1.0)
+    gradient = [logdet + np.trace(np.linalg.solve(A[:p, :p], slope[:p, :p])) + against @ slope @ against / sigma2
+                for logdet, slope in zip(sums[1:, 0], slopes)]
+    return Point(crit, np.array(gradient), (beta, sigma2, A, n))
+
+
 @dataclass
 class MixedFit:
     """A fitted model: the spec, parameters and the per-group cross-product table it used."""
@@ -238,8 +255,8 @@ class MixedFit:
 GROUPS_PER_PARTITION = 100_000
 
 
-def _compact(groups: DataFrame) -> DataFrame:
-    """Merge the checkpointed per-group rows into as few partitions as their count needs."""
+def merged_partitions(groups: DataFrame) -> DataFrame:
+    """Merge checkpointed per-group rows into as few partitions as their count needs."""
     count = groups.count()
     if not count:
         raise ValueError("no rows to fit a model to")
@@ -253,38 +270,23 @@ def fit_mixed(df: DataFrame, spec: MixedSpec, max_iter: int = 60) -> MixedFit:
     spark = df.sparkSession
     ship_package(spark)
     ensure_checkpoint_dir(spark)
-    groups = _compact(group_cross_products(df, spec).checkpoint(eager=True))
+    groups = merged_partitions(group_cross_products(df, spec).checkpoint(eager=True))
     q, p = len(spec.random), len(spec.fixed)
     pw = p + 1
-    schema = ", ".join(["cand int", "logdet double", "n bigint"]
-                       + [f"a{i}_{j} double" for i in range(pw) for j in range(pw)])
-    a_cols = [f"a{i}_{j}" for i in range(pw) for j in range(pw)]
+    size = (1 + q * (q + 1) // 2) * (1 + pw * pw)
+    schema = ", ".join(["cand int", "n bigint", *[f"s{i} double" for i in range(size)]])
 
-    def run(thetas: list[np.ndarray]):
-        thetas = [np.asarray(t, dtype=float) for t in thetas]
+    def evaluate(thetas: list[np.ndarray]) -> list[Point]:
         parts = groups.mapInPandas(lambda it: _evaluate_partition(it, thetas, q, pw), schema)
-        sums = parts.groupBy("cand").agg(F.sum("logdet").alias("logdet"), F.sum("n").alias("n"),
-                                         *[F.sum(c).alias(c) for c in a_cols]).collect()
-        out = [math.inf] * len(thetas)
-        for row in sums:
-            A = np.array([row[c] for c in a_cols]).reshape(pw, pw)
-            n = int(row["n"])
-            crit, _, _ = _criterion(row["logdet"], A, n, p)
-            out[row["cand"]] = crit
-        return out
+        rows = parts.groupBy("cand").agg(F.sum("n"), *[F.sum(f"s{i}") for i in range(size)]).collect()
+        return [_criterion_point(np.array(row[2:]).reshape(-1, 1 + pw * pw), int(row[1]), p) for row in sorted(rows)]
 
-    theta0 = np.eye(q)[np.tril_indices(q)]
-    theta, crit, converged = newton_minimize(run, theta0, max_iter=max_iter)
+    theta, best, converged = minimize(evaluate, np.eye(q)[np.tril_indices(q)], max_steps=max_iter)
     # Canonical sign: a column of L and its negation give the same covariance.
     L = _lower(theta, q)
     L = L * np.where(np.diag(L) < 0, -1.0, 1.0)[None, :]
     theta = L[np.tril_indices(q)]
-    parts = groups.mapInPandas(lambda it: _evaluate_partition(it, [theta], q, pw), schema)
-    row = parts.agg(F.sum("logdet").alias("logdet"), F.sum("n").alias("n"),
-                    *[F.sum(c).alias(c) for c in a_cols]).collect()[0]
-    A = np.array([row[c] for c in a_cols]).reshape(pw, pw)
-    n = int(row["n"])
-    crit, beta, sigma2 = _criterion(row["logdet"], A, n, p)
+    crit, (beta, sigma2, A, n) = best.value, best.details
     cov_beta = sigma2 * np.linalg.inv(A[:p, :p])
     singular = bool(np.any(np.abs(np.diag(L)) < 1e-4))
     return MixedFit(spec, theta, beta, float(sigma2), cov_beta, float(crit), converged, singular,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from trialspark.functions.columns import round_even
 from trialspark.operators.inference import (ICC_COLUMNS, correlation_test, icc_agreement,
                                             t_test)
+from trialspark.operators.pooled import fit_pooled
 from trialspark.operators.sampling import exact_half_label, number_all, pair_by_ordinal, seeded_key
 from trialspark.operators.splithalf import SplitHalfSpec, split_half
 from trialspark.operators.summarize import condition_contrast, describe_scores, pearson
@@ -247,6 +248,38 @@ def retest_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     return retest_wide_of(stroop_effect_scores(spark, base_dir))
 
 
+def effects_with_noise(trials: DataFrame) -> DataFrame:
+    """Each subject's effects ``y1`` and ``y2`` in both sessions and the variance of their trial noise, ``v1`` and ``v2``.
+
+    An effect is left out if it is missing, rests on fewer than two trials of a condition, or has no noise.
+    """
+    noise = F.lit(0.0)
+    for code in (CONGRUENT, INCONGRUENT):
+        rt = F.when(F.col("condition") == code, F.col("rt"))
+        noise = noise + F.when(F.count(rt) > 1, F.var_samp(rt) / F.count(rt))
+    per_session = (effect_scores(trials).join(trials.groupBy("subject", "session").agg(noise.alias("noise")), ["subject", "session"])
+                   .where("effect is not null and noise > 0"))
+    one, two = F.col("session") == 1, F.col("session") == 2
+    return per_session.groupBy("subject").agg(
+        F.max(F.when(one, F.col("effect"))).alias("y1"), F.max(F.when(one, F.col("noise"))).alias("v1"),
+        F.max(F.when(two, F.col("effect"))).alias("y2"), F.max(F.when(two, F.col("noise"))).alias("v2"))
+
+
+def retest_pooled_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How strongly true effects correlate between sessions once trial noise is taken out.
+
+    Each subject's expected true effects, in the columns of :func:`retest_wide` and tagged as pooled, are
+    published as a table under the shared folder.
+    """
+    fit, expected = fit_pooled(effects_with_noise(session_trials(spark, base_dir)))
+    publish_version(expected.select("subject", F.lit("Yes").alias("pooled"), F.lit("Expected True Effect").alias("Replication"),
+                                    F.col("true1").alias("Stroop_T1"), F.col("true2").alias("Stroop_T2")),
+                    f"{shared_dir(spark)}/trialspark/tables/retest_pooled")
+    return spark.createDataFrame(
+        [(fit.n_units, *fit.means, *fit.spreads, fit.correlation, fit.log_likelihood)],
+        "n_subjects bigint, mean_t1 double, mean_t2 double, sd_t1 double, sd_t2 double, correlation double, log_likelihood double")
+
+
 def retest_correlation_of(effects: DataFrame) -> DataFrame:
     return correlation_test(retest_wide_of(effects), "Stroop_T1", "Stroop_T2")
 

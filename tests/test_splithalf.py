@@ -6,6 +6,7 @@ The trial tables here are built by the tests; their values are made up.
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +70,27 @@ def test_hash_ordered_split_half_matches_brute_force(spark):
     assert got.sb_high == pytest.approx(np.quantile(sb, 0.975), rel=1e-9)
 
 
+def test_rows_after_the_permutations_do_not_grow_with_the_subjects(spark):
+    from trialspark.operators.splithalf import task_sums
+
+    spec = SplitHalfSpec(score="average", strata_levels=(0, 1, 2), permutations=50)
+    counts = []
+    for subjects in (150, 600):
+        df = spark.createDataFrame(_trials(seed=4, subjects=subjects), "subject string, condition int, row_id long, rt double")
+        counts.append(task_sums(df, ["subject"], "condition", "rt", "row_id", spec).count())
+    assert counts[0] == counts[1]
+
+
+def test_units_stay_whole_over_many_small_batches():
+    from trialspark.operators.splithalf import _whole_units
+
+    uhs = [5, 5, 5, 7, 8, 8, 8, 8, 8, 8, 9]
+    for size in range(1, 12):
+        frames = [pd.DataFrame({"_uh": uhs[i:i + size]}) for i in range(0, len(uhs), size)]
+        whole = [list(f["_uh"]) for f in _whole_units(frames)]
+        assert sum(whole, []) == uhs and all(a[-1] != b[0] for a, b in zip(whole, whole[1:]))
+
+
 def test_random_split_half_does_not_depend_on_partitioning(spark):
     rows = _trials(seed=2, subjects=30)
     df = spark.createDataFrame(rows, "subject string, condition int, row_id long, rt double")
@@ -76,9 +98,12 @@ def test_random_split_half_does_not_depend_on_partitioning(spark):
     from trialspark.operators.splithalf import permutation_sums, summarize_permutations
 
     a = summarize_permutations(permutation_sums(df, ["subject"], "condition", "rt", "row_id",
-                                                spec, buckets=1)).first()
+                                                spec)).first()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 13)
     b = summarize_permutations(permutation_sums(df.repartition(7), ["subject"], "condition", "rt",
-                                                "row_id", spec, buckets=13)).first()
+                                                "row_id", spec)).first()
+    spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a.n == b.n == 29        # one subject has a single congruent trial
     assert a.splithalf == pytest.approx(b.splithalf, rel=1e-12)
     assert -1 <= a.low <= a.splithalf <= a.high <= 1

@@ -24,7 +24,8 @@ from trialspark.operators.outliers import flag_outliers
 from trialspark.operators.reshape import drop_empty_columns, to_wide
 from trialspark.operators.sampling import exact_half_label
 from trialspark.operators.summarize import describe_scores, summarize_cells
-from trialspark.session import shared_dir
+from trialspark.session import new_run_dir, shared_dir
+from trialspark.sources.bucketed import merge_rows, read_buckets
 from trialspark.sources.csv_io import EXPORT_FORMAT, read_scores_csv, scan_trial_csv
 from trialspark.sources.tables import MARKER_TRIALS, distinct_lines, read_table
 from trialspark.sources.versioned import publish_ordered_files, publish_version
@@ -498,27 +499,38 @@ def approx_rt_quantiles(spark: SparkSession, base_dir: str,
         F.col("_q")[2].alias("q99"))
 
 
-def marker_reprocess_late_files(spark: SparkSession, base_dir: str,
-                                cutoff: str = "2026-01-01 00:00:00",
-                                design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
-    """Rescore files that have any line at or after ``cutoff`` (UTC) and merge by file.
+SCORE_SCHEMA = "source_file string, participant string, cell_key string, measure string, value double"
+
 
-    The existing table is the scores of lines received before the cutoff; files with later
-    lines are rescored from all their lines and replace their old rows, other files are kept
-    as they were.
+def merge_scores(lines: DataFrame, touched: DataFrame, table_dir: str, design: MarkerDesign = DEFAULT_DESIGN) -> None:
+    """Score the ``touched`` files from all their ``lines`` and put the scores in place of their old ones.
+
+    The stored table is in buckets by file, so a merge reads and rewrites only those of the touched files.
     """
+    merge_rows(scores_from_lines(lines, design), touched.select("source_file"), table_dir)
+
+
+def rescore_late_files(spark: SparkSession, base_dir: str, table_dir: str, cutoff: Column,
+                       design: MarkerDesign = DEFAULT_DESIGN) -> None:
+    """Bring a stored scores table up to date with the files that have any line received at or after ``cutoff``."""
     lines = read_marker_lines(spark, base_dir, design, extra=["received_at"])
-    cut = F.to_timestamp(F.lit(cutoff.replace(" ", "T") + "Z"))
-    existing = scores_from_lines(lines.filter(F.col("received_at") < cut), design)
-    late_files = lines.filter(F.col("received_at") >= cut).select("source_file").distinct()
-    rescored = scores_from_lines(lines.join(late_files, "source_file", "left_semi"), design)
-    return merge_by_file(existing, rescored, late_files)
+    late = lines.filter(F.col("received_at") >= cutoff).select("source_file").distinct()
+    merge_scores(lines.join(late, "source_file", "left_semi"), late, table_dir, design)
 
 
-def merge_by_file(existing: DataFrame, updates: DataFrame, touched: DataFrame,
-                  unit: str = "source_file") -> DataFrame:
-    """Replace every row of the touched files with the updated rows; keep all others."""
-    return existing.join(touched, unit, "left_anti").unionByName(updates)
+def marker_reprocess_late_files(spark: SparkSession, base_dir: str,
+                                cutoff: str = "2026-01-01 00:00:00",
+                                design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
+    """Rescore files that have any line at or after ``cutoff`` (UTC) and merge them into a stored table.
+
+    The table first holds the scores of lines received before the cutoff.  Files with later lines are rescored from all
+    their lines and replace their old rows; other files are kept as they were.
+    """
+    table_dir, cut = new_run_dir(spark, "marker_scores"), F.to_timestamp(F.lit(cutoff.replace(" ", "T") + "Z"))
+    early = read_marker_lines(spark, base_dir, design, extra=["received_at"]).filter(F.col("received_at") < cut)
+    merge_scores(early, early.select("source_file").distinct(), table_dir, design)
+    rescore_late_files(spark, base_dir, table_dir, cut, design)
+    return read_buckets(spark, table_dir, SCORE_SCHEMA)
 
 
 # --------------------------------------------------------------------------------------------
@@ -589,8 +601,6 @@ def write_wide_scores(spark: SparkSession, base_dir: str, table_dir: str,
 
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to a fresh run folder under the shared folder and read back."""
-    from trialspark.session import new_run_dir
-
     return spark.read.parquet(publish_version(df, f"{new_run_dir(spark, 'wide')}/{name}"))
 
 

@@ -20,13 +20,14 @@ from trialspark.functions.columns import qcol
 _PREFIX = "v="
 
 
-def _version_name() -> str:
-    return f"{_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def new_version(prefix: str = _PREFIX) -> str:
+    """A new folder name; names sort by the time they were made."""
+    return f"{prefix}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def publish_version(df: DataFrame, table_dir: str, fmt: str = "parquet", **options) -> str:
     """Write ``df`` as a new version of the table and return the version folder."""
-    path = f"{table_dir.rstrip('/')}/{_version_name()}"
+    path = f"{table_dir.rstrip('/')}/{new_version()}"
     df.write.mode("errorifexists").format(fmt).options(**options).save(path)
     return path
 
@@ -52,7 +53,7 @@ def publish_ordered_files(tables: Mapping[str, DataFrame], table_dir: str, order
     streams the sorted partitions into it, one after the other, and holds none of them whole.  Readers see the new files
     together once all are complete.  Returns the version folder.
     """
-    version = f"{table_dir.rstrip('/')}/{_version_name()}"
+    version = f"{table_dir.rstrip('/')}/{new_version()}"
     for name, df in tables.items():
         parts = f"{version}/_{name}"
         (df.orderBy(*[qcol(c) for c in order]).drop(*without).coalesce(1)

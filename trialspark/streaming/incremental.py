@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from trialspark.functions.columns import utc_date
 from trialspark.plans import marker, stroop
+from trialspark.sources.bucketed import bucket_of, merge_rows, read_buckets, touched_buckets
 from trialspark.sources.versioned import publish_version, read_current
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,6 +50,19 @@ def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return log.join(newest, [*keys, "batch_id"], "left_semi").drop("batch_id")
 
 
+def log_lines(batch: DataFrame, keys: Sequence[str], log_dir: str, batch_id: int) -> DataFrame:
+    """Add a batch to a log in buckets by key; returns all lines so far in the buckets that it touches."""
+    logged = batch.withColumn("bucket", bucket_of(keys)).repartition("bucket")
+    logged.write.mode("overwrite").partitionBy("bucket").parquet(f"{log_dir}/batch_id={batch_id}")
+    log = batch.sparkSession.read.schema(f"{_ddl(batch)}, batch_id int, bucket int").parquet(log_dir)
+    only = touched_buckets(batch.select(*keys))
+    return log.filter(F.col("bucket").isin(only) & (F.col("batch_id") <= batch_id)).drop("batch_id", "bucket")
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+
+
 def run_available(stream: DataFrame, checkpoint: str,
                   handler: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
     """Process everything that has arrived, batch by batch, then stop."""
@@ -171,53 +185,44 @@ def incremental_marker_scores(lines: DataFrame, out_dir: str,
                               design: marker.MarkerDesign = marker.DEFAULT_DESIGN) -> DataFrame:
     """Body-map scores kept current per file: each batch rescores the files it touched.
 
-    New lines are appended to a line log; the touched files are rescored from all of their
-    lines (scores of a file depend on that file only) and written as that batch's rows of the
-    scores table, which is read newest-batch-wins per file.  Every processed file is recorded
-    with its arrival time.
+    New lines are appended to a line log in buckets by file.  The touched files are rescored from all
+    of their lines, for which only their buckets are read, and replace their rows in the stored
+    scores table.  Every processed file is recorded with its arrival time.
     """
     spark = lines.sparkSession
     _use_rocksdb(spark)
     distinct = lines.dropDuplicates(["row_id"])
-    line_dir = f"{out_dir}/lines"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, line_dir, batch_id)
+        lines = log_lines(batch, ["source_file"], f"{out_dir}/lines", batch_id)
         touched = batch.groupBy("source_file").agg(F.min("received_at").alias("received_at"),
                                                    F.max("received_at").alias("last_received_at"))
-        all_lines = (spark.read.parquet(line_dir).filter(F.col("batch_id") <= batch_id)
-                     .drop("batch_id").join(touched.select("source_file"), "source_file",
-                                            "left_semi"))
-        scores = marker.scores_from_lines(all_lines, design)
-        write_batch(scores, f"{out_dir}/scores", batch_id)
+        marker.merge_scores(lines.join(touched, "source_file", "left_semi"), touched, f"{out_dir}/scores", design)
         write_batch(touched, f"{out_dir}/processed_files", batch_id)
 
     run_available(distinct, f"{out_dir}/_checkpoint", handle)
-    log = spark.read.parquet(f"{out_dir}/scores")
-    newest = spark.read.parquet(f"{out_dir}/processed_files").groupBy("source_file").agg(
-        F.max("batch_id").alias("batch_id"))
-    return log.join(newest, ["source_file", "batch_id"], "left_semi").drop("batch_id")
+    return read_buckets(spark, f"{out_dir}/scores", marker.SCORE_SCHEMA)
 
 
 def refreshing_retest_report(lines: DataFrame, out_dir: str) -> DataFrame:
     """The test-retest report, recomputed and replaced atomically after every batch of lines.
 
-    A refresh publishes a new version of the report table; readers always see a complete
-    report.  Batches with no new lines change nothing and publish nothing.
+    Lines are logged in buckets by subject, so a batch reads again only those of its own subjects and replaces their
+    effects in a stored table, from which the report is made.  A refresh publishes a new version of the report; readers
+    always see a complete one.  Batches with no new lines change nothing and publish nothing.
     """
     spark = lines.sparkSession
     _use_rocksdb(spark)
-    distinct = lines.dropDuplicates(["row_id"])
-    line_dir = f"{out_dir}/lines"
+    distinct = stroop.tag_trials(lines.dropDuplicates(["row_id"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        write_batch(stroop.tag_trials(batch), line_dir, batch_id)
-        trials = spark.read.parquet(line_dir).filter(F.col("batch_id") <= batch_id)
-        effects = publish_version(stroop.effect_scores(trials), f"{out_dir}/effects")
-        publish_version(stroop.report_of(spark.read.parquet(effects)), f"{out_dir}/report")
+        trials = log_lines(batch, ["subject"], f"{out_dir}/lines", batch_id)
+        touched = batch.select("subject").distinct()
+        merge_rows(stroop.effect_scores(trials.join(touched, "subject", "left_semi")), touched, f"{out_dir}/effects")
+        effects = read_buckets(spark, f"{out_dir}/effects", "subject string, session int, effect double")
+        publish_version(stroop.report_of(effects), f"{out_dir}/report")
 
     run_available(distinct, f"{out_dir}/_checkpoint", handle)
     return read_current(spark, f"{out_dir}/report")
-

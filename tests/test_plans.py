@@ -12,13 +12,14 @@ import pytest
 from trialspark.plans import marker, positional, stroop
 
 SINGLE_SHUFFLE = [
-    (marker.marker_harmonized_trials, "source_file"),
-    (marker.marker_participant_scores, "source_file"),
+    (marker.harmonized_trials, "source_file"),
+    (marker.participant_scores, "source_file"),
     (marker.marker_outlier_flags, "source_file"),
     (marker.marker_trial_positions, "source_file"),
     (marker.marker_cell_summary, "source_file"),
     (positional.positional_outlier_flags, "source_file"),
     (positional.positional_cell_summary, "source_file"),
+    (positional.positional_scores, "source_file"),
     (stroop.stroop_condition_summary, "subject"),
     (stroop.stroop_effect_scores, "subject"),
 ]

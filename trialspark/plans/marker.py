@@ -162,10 +162,17 @@ def marker_harmonized_trials(spark: SparkSession, base_dir: str,
     """One labelled trial per distinct line with a task, with the file's participant.
 
     Columns: row_id, source_file, row_pos, participant, task, rt, accuracy, overestimation,
-    error_degrees, congruence, report, subcond, markers.
+    error_degrees, congruence, report, subcond, markers.  The trials are published as a table under the
+    shared folder, and lines without one clear marker as its quarantine.
     """
-    lines = read_marker_lines(spark, base_dir, design)
-    return harmonize_marker_lines(lines, design)
+    tables = f"{shared_dir(spark)}/trialspark/tables"
+    publish_version(marker_unlabelled_rows(spark, base_dir, design), f"{tables}/marker_quarantine")
+    return spark.read.parquet(publish_version(harmonized_trials(spark, base_dir, design), f"{tables}/marker_labelled_trials"))
+
+
+def harmonized_trials(spark: SparkSession, base_dir: str, design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
+    """The trials of :func:`marker_harmonized_trials`, with nothing written."""
+    return harmonize_marker_lines(read_marker_lines(spark, base_dir, design), design)
 
 
 def harmonize_marker_lines(lines: DataFrame, design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
@@ -260,9 +267,15 @@ def marker_participant_scores(spark: SparkSession, base_dir: str,
                               design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
     """Every run file's score per condition cell and measure, after the task outlier rules.
 
-    Columns: source_file, participant, cell_key, measure, value.  :func:`write_wide_scores`
-    turns the result into the one-row-per-file table.
+    Columns: source_file, participant, cell_key, measure, value.  The table with one row per file is published too.
     """
+    scores = _written(spark, participant_scores(spark, base_dir, design), "scores")
+    publish_version(widen_scores(scores, design), f"{shared_dir(spark)}/trialspark/tables/marker_scores_wide")
+    return scores
+
+
+def participant_scores(spark: SparkSession, base_dir: str, design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
+    """The scores of :func:`marker_participant_scores`, with nothing written."""
     return scores_from_lines(read_marker_lines(spark, base_dir, design), design)
 
 
@@ -364,7 +377,7 @@ def participant_code_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def marker_score_columns(spark: SparkSession, base_dir: str,
                          design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
     """The wide score columns that at least one file fills, with how many files fill them."""
-    scores = marker_participant_scores(spark, base_dir, design)
+    scores = participant_scores(spark, base_dir, design)
     named = scores.withColumn("column_name", F.concat_ws(" - ", "cell_key", "measure"))
     return (named.groupBy("column_name").agg(F.count("value").alias("n_filled"))
             .filter(F.col("n_filled") > 0))
@@ -373,7 +386,7 @@ def marker_score_columns(spark: SparkSession, base_dir: str,
 def marker_scores_by_participant(spark: SparkSession, base_dir: str,
                                  design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
     """Each score averaged over all files of a participant code (trimmed, non-empty)."""
-    scores = marker_participant_scores(spark, base_dir, design)
+    scores = participant_scores(spark, base_dir, design)
     coded = scores.withColumn("participant", trim_code(F.col("participant"))).filter(
         F.col("participant").isNotNull() & (F.col("participant") != ""))
     return coded.groupBy("participant", "cell_key", "measure").agg(
@@ -454,7 +467,19 @@ def marker_cell_half_sizes(spark: SparkSession, base_dir: str,
 
 def marker_split_scores(spark: SparkSession, base_dir: str,
                         design: MarkerDesign = DEFAULT_DESIGN, seed: int = HALF_SEED) -> DataFrame:
-    """Scores of two seeded random halves of every file, split within each condition cell."""
+    """Scores of two seeded random halves of every file, split within each condition cell.
+
+    The table with one row per file, all first halves before all second ones, is published too.
+    """
+    scores = _written(spark, split_scores(spark, base_dir, design, seed), "split_scores")
+    table_dir = f"{shared_dir(spark)}/trialspark/tables/marker_split_scores_wide"
+    write_wide_split_scores(spark, base_dir, table_dir, design, seed, scores)
+    return scores
+
+
+def split_scores(spark: SparkSession, base_dir: str, design: MarkerDesign = DEFAULT_DESIGN,
+                 seed: int = HALF_SEED) -> DataFrame:
+    """The scores of :func:`marker_split_scores`, with nothing written."""
     halves = with_half_labels(kept_marker_trials(spark, base_dir, design), design, seed)
     cells = summarize_marker_cells(halves, design, extra_keys=["half"])
     return cells_to_scores(cells, design, extra_keys=["half"], count_col="n_trials").select(
@@ -584,33 +609,28 @@ def widen_split_scores(split: DataFrame, participants: DataFrame,
                               keep=["participant", "source_file"])
 
 
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a fresh run folder under the shared folder and read back."""
+    return spark.read.parquet(publish_version(df, f"{new_run_dir(spark, 'wide')}/{name}"))
+
+
 def write_wide_scores(spark: SparkSession, base_dir: str, table_dir: str,
                       design: MarkerDesign = DEFAULT_DESIGN) -> str:
-    """Score every file and publish the wide table as a new version of ``table_dir``.
-
-    A rerun publishes a newer version that replaces the old one for every reader; nothing is
-    deleted.  Returns the version folder.
+    """Score every file and publish the wide table as a new version of ``table_dir``; returns its folder.
 
-    Widening needs the column list and the filled-column check before the pivot, and each is a
-    job; the long scores are therefore written once under the shared folder and all three read
-    that small copy, so the trials are scanned and cleaned once.
+    The long scores are written first, as the column list, the check for empty columns and the pivot all read them.
     """
-    long_scores = _written(spark, marker_participant_scores(spark, base_dir, design), "scores")
-    return publish_version(widen_scores(long_scores, design), table_dir)
+    scores = _written(spark, participant_scores(spark, base_dir, design), "scores")
+    return publish_version(widen_scores(scores, design), table_dir)
 
 
-def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to a fresh run folder under the shared folder and read back."""
-    return spark.read.parquet(publish_version(df, f"{new_run_dir(spark, 'wide')}/{name}"))
-
-
-def write_wide_split_scores(spark: SparkSession, base_dir: str, table_dir: str,
-                            design: MarkerDesign = DEFAULT_DESIGN, seed: int = HALF_SEED) -> str:
-    """Publish the wide split-half table (all `` s1`` columns first) as a new version."""
-    lines = read_marker_lines(spark, base_dir, design)
-    split = _written(spark, marker_split_scores(spark, base_dir, design, seed), "split_scores")
-    wide = widen_split_scores(split, file_first_values(lines, ["participant"]), design)
-    return publish_version(wide, table_dir)
+def write_wide_split_scores(spark: SparkSession, base_dir: str, table_dir: str, design: MarkerDesign = DEFAULT_DESIGN,
+                            seed: int = HALF_SEED, scores: DataFrame | None = None) -> str:
+    """Publish the wide split-half table (all `` s1`` columns first), from written ``scores`` if they are at hand."""
+    if scores is None:
+        scores = _written(spark, split_scores(spark, base_dir, design, seed), "split_scores")
+    participants = file_first_values(read_marker_lines(spark, base_dir, design), ["participant"])
+    return publish_version(widen_split_scores(scores, participants, design), table_dir)
 
 
 def marker_scores_wide(spark: SparkSession, base_dir: str,

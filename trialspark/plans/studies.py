@@ -67,7 +67,7 @@ def participant_study_overview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def study_scores_stack(spark: SparkSession, base_dir: str) -> DataFrame:
     """Body-map and insight scores in one long table by score name, tagged by study."""
-    body = marker.marker_participant_scores(spark, base_dir).select(
+    body = marker.participant_scores(spark, base_dir).select(
         F.lit("bodymap").alias("study"), "source_file", "participant",
         F.concat_ws(" - ", "cell_key", "measure").alias("score"), "value")
     lines = positional.read_positional_lines(spark, base_dir, extra=["participant"])

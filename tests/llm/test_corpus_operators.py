@@ -290,3 +290,15 @@ def test_groups_go_where_they_have_room(spark, few):
     groups = placed.groupby("text_crc32")["shard"].agg(["size", "nunique"])
     assert (groups[groups["size"] <= per_shard.min()]["nunique"] == 1).all()
     assert groups["nunique"].max() <= -(-1300 // per_shard.min()) + 1
+
+
+def test_groups_move_to_the_shard_that_holds_most_of_them(spark):
+    """Rows start in shards by hash; of groups that want the same shard, those that find it full move elsewhere."""
+    linked = spark.createDataFrame([(i, i // 10) for i in range(200)], "row long, lead long")
+    home = {r.row: r.home for r in linked.select("row", F.pmod(F.xxhash64("row"), F.lit(4)).alias("home")).collect()}
+    placed = {r.lead: r.shard for r in sharding.propagate_shards(linked, [1000] * 4).collect()}
+    for lead, shard in placed.items():
+        heard = Counter(home[row] for row in range(10 * lead, 10 * lead + 10))
+        assert heard[shard] == max(heard.values())
+    tight = Counter(r.shard for r in sharding.propagate_shards(linked, [50] * 4).collect())
+    assert tight == {s: 5 for s in range(4)} and Counter(placed.values()) != tight

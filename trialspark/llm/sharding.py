@@ -2,119 +2,64 @@
 
 from __future__ import annotations
 
-from heapq import heapify, heappop, heappush
-from itertools import accumulate
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialspark.llm.tables import running_starts, saved
 
 
-def group_seats(rows: DataFrame, quotas: list[int], few: int = 64) -> DataFrame:
-    """``text``, ``start``, ``end`` and ``shard``: where rows of equal ``text`` hash go, by their numbers in the group.
+def linked_groups(rows: DataFrame, most: int) -> DataFrame:
+    """``row`` and ``lead``, which rows of equal ``text`` hash share, for all texts that occur more than once.
 
-    Groups of over 1 / ``few`` of a shard are few.  They choose first, from the largest down: each takes the
-    fullest shard that has room for all of it.  Smaller groups line up behind each other in the room that is left.
-    What then fits nowhere as a whole, or never could, is cut into as few parts as the room allows.
-    """
-    groups = saved(rows.groupBy("text").agg(F.count("*").alias("n")).where("n > 1"), "groups")
-    room, seats, late = list(quotas), [], []
-
-    def take(text: int, start: int, n: int, shard: int) -> None:
-        seats.append((text, start, start + n, shard))
-        room[shard] -= n
-
-    def fullest(n: int) -> int | None:
-        return min((s for s, r in enumerate(room) if r >= n), key=room.__getitem__, default=None)
-
-    least = min(quotas) // few
-    waiting = [(-r["n"], r["text"], 0) for r in groups.where(F.col("n") > least).collect()]
-    heapify(waiting)
-    while waiting:
-        n, text, start = heappop(waiting)
-        if -n > max(quotas):
-            shard = room.index(max(room))
-            heappush(waiting, (n + room[shard], text, start + room[shard]))
-            take(text, start, room[shard], shard)
-        elif (shard := fullest(-n)) is None:
-            late.append((-n, text, start))
-        else:
-            take(text, start, -n, shard)
-
-    lined = None
-    if least > 1:
-        ends = list(accumulate(room))
-        at = lambda place: F.size(F.filter(F.array(*[F.lit(e).cast("long") for e in ends]), lambda e: e <= place))
-        lined = saved(running_starts(groups.where(F.col("n") <= least), ["text"], "n")
-                      .withColumn("last", F.col("first") + F.col("n") - 1)
-                      .select("text", "n", at(F.col("first")).alias("shard"), at(F.col("last")).alias("last")), "lined")
-        for r in lined.where("shard = last").groupBy("shard").agg(F.sum("n").alias("n")).collect():
-            room[r["shard"]] -= r["n"]
-        late += [(r["n"], r["text"], 0) for r in lined.where("shard != last").collect()]
-    for n, text, start in sorted(late):
-        while n:
-            shard = fullest(n)
-            shard = room.index(max(room)) if shard is None else shard
-            part = min(n, room[shard])
-            take(text, start, part, shard)
-            n, start = n - part, start + part
-    chosen = rows.sparkSession.createDataFrame(seats, "text long, start long, end long, shard int")
-    if lined is not None:
-        chosen = chosen.union(lined.where("shard = last").select("text", F.lit(0).cast("long"), "n", "shard"))
-    return saved(chosen, "seats")
-
-
-def equal_text_links(rows: DataFrame, seats: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``row`` and ``to``: each row linked to the lowest row of its part of a group; and these leaders' ``row`` and ``shard``.
-
-    Only rows of groups in several parts have to be numbered.
+    Groups of over ``most`` rows, which no shard can hold, are dealt out as groups of that size and a rest.  There are
+    fewer of them than shards, and only their rows have to be numbered.
     """
-    cut = F.broadcast(seats.where("start > 0").select("text").distinct())
-    numbered = running_starts(rows.join(cut, "text").select("text", "row", F.lit(1).cast("long").alias("one")), ["text", "row"], "one")
-    lowest = numbered.groupBy("text").agg(F.min("first").alias("lowest"))
-    number = F.col("first") - F.col("lowest")
-    parts = (numbered.join(F.broadcast(lowest), "text").join(F.broadcast(seats.join(cut, "text")), "text")
-             .where((number >= F.col("start")) & (number < F.col("end"))).select("text", "row", "start", "shard"))
-    whole = rows.join(cut, "text", "left_anti").join(seats, "text").select("text", "row", "start", "shard")
-    dealt = saved(whole.union(parts), "parts")
-    leaders = saved(dealt.groupBy("text", "start").agg(F.min("row").alias("to"), F.first("shard").alias("shard")), "leaders")
-    links = dealt.select("text", "start", "row").join(leaders.drop("shard"), ["text", "start"]).where("row != to").select("row", "to")
-    return links, leaders.select(F.col("to").alias("row"), "shard")
-
-
-def propagate_shards(leaders: DataFrame, links: DataFrame, quotas: list[int], rounds: int = 8) -> DataFrame:
-    """``row``, ``shard`` and ``lead`` for all linked rows, after moving them towards their neighbours.
-
-    ``leaders`` start in the ``shard`` they chose, other rows in one by hash.  In every round a row hears the shards of its linked rows with lower ids
-    and asks for the most frequent one; since no two rows ever hear each other, they can't swap
-    places for ever.  A shard takes in as many as its quota leaves room for, chosen by the hash of ``lead``,
-    the lowest row heard, so that groups move as one.  It ends when no row asks to move or none may.
+    groups = saved(rows.groupBy("text").count().where("count > 1"), "groups")
+    large = F.broadcast(groups.where(F.col("count") > most).select("text"))
+    numbered = running_starts(rows.join(large, "text").select("text", "row", F.lit(1).cast("long").alias("one")), ["text", "row"], "one")
+    lowest = F.broadcast(numbered.groupBy("text").agg(F.min("first").alias("lowest")))
+    part = F.floor((F.col("first") - F.col("lowest")) / most)
+    whole = rows.join(groups.where(F.col("count") <= most), "text", "left_semi").select("row", F.col("text").alias("lead"))
+    return saved(whole.union(numbered.join(lowest, "text").select("row", F.xxhash64("text", part))), "linked")
+
+
+def propagate_shards(linked: DataFrame, quotas: list[int], few: int = 64) -> DataFrame:
+    """``lead``, ``n`` and ``shard`` of every group after its rows moved towards each other, within the shards' quotas.
+
+    Rows start in shards by hash.  All rows of a group are linked, so they hear the same: how many of them each shard
+    holds.  In every round a group that is still apart asks for the shard with most of its rows among those with room
+    for all of it.  Each shard takes in groups, the largest first, as far as its room goes; the others ask again, and
+    now hear of less room.  Groups of over 1/4, 1/16 and 1 / ``few`` of a shard move before smaller ones, which fit
+    in anywhere.  It ends when no group can move: those left, fewer than shards, fit nowhere as a whole and go
+    where most room is.
     """
-    links = saved(links.select(F.greatest("row", "to").alias("row"), F.least("row", "to").alias("to")).distinct(), "links")
-    linked = (links.select("row", F.col("to").alias("lead")).union(links.select("to", "to"))
-              .groupBy("row").agg(F.min("lead").alias("lead")))
-    shards = len(quotas)
-    places = saved(linked.join(leaders.select(F.col("row").alias("_row"), "shard"), F.col("row") == F.col("_row"), "left")
-                   .select("row", "lead", F.coalesce("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")).alias("shard")), "shards")
-    for turn in range(rounds):
-        heard = (links.join(places.select(F.col("row").alias("_to"), F.col("shard").alias("wish")), F.col("to") == F.col("_to"))
-                 .groupBy("row", "wish").count()
-                 .groupBy(F.col("row").alias("_row")).agg(F.max(F.struct("count", -F.col("wish"))).alias("best"))
-                 .select("_row", (-F.col("best.col2")).cast("int").alias("wish")))
-        asked = saved(places.join(heard, F.col("row") == F.col("_row"), "left")
-                      .select("row", "lead", "shard", F.coalesce("wish", "shard").alias("wish")), "wishes")
-        held = {r["shard"]: r["count"] for r in asked.groupBy("shard").count().collect()}
-        wanted = {r["wish"]: r["count"] for r in asked.where("wish != shard").groupBy("wish").count().collect()}
-        leave = {r["shard"]: r["count"] for r in asked.where("wish != shard").groupBy("shard").count().collect()}
-        open_ = [min(1.0, max(0.0, (quotas[s] - held.get(s, 0) + leave.get(s, 0)) / wanted[s])) if s in wanted else 0.0
-                 for s in range(shards)]
-        if not any(open_):
-            break
-        luck = F.pmod(F.xxhash64("lead", F.lit(turn)), F.lit(1 << 20)) / float(1 << 20)
-        goes = luck < F.element_at(F.array(*map(F.lit, open_)), F.col("wish") + 1)
-        places = saved(asked.select("row", "lead", F.when(goes, F.col("wish")).otherwise(F.col("shard")).alias("shard")), "shards")
-    return places
+    shards, room = len(quotas), list(quotas)
+    home = F.pmod(F.xxhash64("row"), F.lit(shards))
+    state = saved(linked.groupBy("lead").agg(
+        F.count("*").alias("n"), F.array(*[F.count_if(home == s) for s in range(shards)]).alias("heard"))
+        .withColumn("shard", F.lit(None).cast("int")), "groups-apart")
+    for least in (*(min(quotas) // part for part in (4, 16, few)), 0):
+        while True:
+            options = F.transform(F.array(*[F.lit(r).cast("long") for r in room]), lambda free, s: F.when(
+                free >= F.col("n"), F.struct(F.get("heard", s).alias("links"), F.xxhash64("lead", s).alias("lot"), s.alias("shard"))))
+            apart = F.col("shard").isNull() & (F.col("n") > least)
+            asking = state.withColumn("wish", F.when(apart, F.array_max(options)["shard"]))
+            asked = {r["wish"]: r["n"] for r in asking.where("wish is not null").groupBy("wish").agg(F.sum("n").alias("n")).collect()}
+            if not asked:
+                break
+            before = [sum(asked.get(s, 0) for s in range(shard)) for shard in range(shards)]
+            lined = running_starts(asking.where("wish is not null").withColumn("order", -F.col("n")), ["wish", "order", "lead"], "n")
+            fits = F.col("first") - _at(before, F.col("wish")) + F.col("n") <= _at(room, F.col("wish"))
+            state = saved(asking.where("wish is null").drop("wish").union(
+                lined.select("lead", "n", "heard", F.when(fits, F.col("wish")).alias("shard"))), "groups-apart")
+            held = {r["shard"]: r["n"] for r in state.where("shard is not null").groupBy("shard").agg(F.sum("n").alias("n")).collect()}
+            room = [q - held.get(s, 0) for s, q in enumerate(quotas)]
+    left = []
+    for r in state.where("shard is null").select("lead", "n").orderBy(F.desc("n"), "lead").collect():
+        left.append((r["lead"], room.index(max(room))))
+        room[left[-1][1]] -= r["n"]
+    last = F.broadcast(state.sparkSession.createDataFrame(left, "lead long, last int"))
+    return state.join(last, "lead", "left").select("lead", "n", F.coalesce("shard", "last").alias("shard"))
 
 
 def _at(values: list[int], index: Column) -> Column:
@@ -153,15 +98,16 @@ def shard_documents(docs: DataFrame, shards: int, few: int = 64) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``.  Returns ``doc_id``, ``size`` (bytes of the text, and 8 for the id),
     ``text_crc32``, ``shard`` and ``slot``.  Shards hold equally many rows, or one more.  Documents with equal texts are
-    linked and moved together by balanced label propagation, towards a leader that chose a shard with room for
-    all of them (see ``group_seats``, also for ``few``).  A null text is like an empty one, but is linked with null texts only.  Repeated rows are
-    rows of their own.
+    linked and moved together by balanced label propagation (see ``propagate_shards``, also for ``few``).  A null text is like
+    an empty one, but is linked with null texts only.  Repeated rows are rows of their own.  Texts of any length are only
+    hashed and measured.  Extra columns are ignored, and an empty table gives no rows.
     """
     data = F.encode(F.coalesce("text", F.lit("")), "utf-8")
     rows = saved(docs.select("doc_id", (F.length(data) + 8).cast("long").alias("size"), F.crc32(data).alias("text_crc32"),
                              F.xxhash64("text", F.length("text")).alias("text"), F.monotonically_increasing_id().alias("row")), "rows")
     total = rows.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    links, leaders = equal_text_links(rows, group_seats(rows, quotas, few))
-    found = even_shards(rows, propagate_shards(leaders, links, quotas), quotas).withColumnRenamed("row", "_row")
+    linked = linked_groups(rows, max(min(quotas), 1))
+    places = linked.join(propagate_shards(linked, quotas, few), "lead").select("row", "lead", "shard")
+    found = even_shards(rows, places, quotas).withColumnRenamed("row", "_row")
     return rows.join(found, F.col("row") == F.col("_row")).select("doc_id", "size", "text_crc32", "shard", "slot")

@@ -50,7 +50,8 @@ def test_marker_scores_csv_export(spark, odd_dir):
         wide = table(spark, odd_dir).toPandas().sort_values("source_file").drop(columns="source_file").reset_index(drop=True)
         read = pd.read_csv(os.path.join(folder, name), dtype={"participant": str})
         assert list(read.columns) == list(wide.columns) and read.columns[0] == "participant"
-        pd.testing.assert_frame_equal(read.fillna("none"), wide.fillna("none"), check_dtype=False)
+        none = lambda df: df.astype(object).where(df.notna(), None)
+        pd.testing.assert_frame_equal(none(read), none(wide))
         wide.insert(0, "line", range(1, len(wide) + 1))
         long = wide.melt(id_vars=["line", "participant"], var_name="column_name")
         long["column_no"] = long["column_name"].map({c: i for i, c in enumerate(read.columns, 1)})

@@ -7,6 +7,7 @@ name an operator also uses.
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -90,6 +91,7 @@ def test_url_rules(spark):
              ("http://badexample.com/en/", "badexample.com", "/en/", "com/", "allow"),
              ("http://example.com", "example.com", "", None, "allow"),
              ("http://example.org/casino#a", "example.org", "/casino", None, "block"),
+             ("http://example.org/a/Casino", "example.org", "/a/Casino", None, "block"),
              ("http://com/casino", "com", "/casino", "com/", "allow"),
              ("a://b://c/d", "b:", "//c/d", None, "allow"), ("no scheme", "", "", None, "allow"), (None, "", "", None, "allow")]
     pages = spark.createDataFrame([(c[0], "clash") for c in cases] * 2, "url string, rule string")
@@ -98,6 +100,26 @@ def test_url_rules(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_url_rules_on_random_addresses(spark):
+    """Rules from a table, some of them without an ASCII word, against every rule tried on every address."""
+    draw = random.Random(2)
+    bits = ["a", "B", "ab", "Ab", "é", "-", ".", "/", "рф", "1", "%20"]
+    text = lambda most: "".join(draw.choices(bits, k=draw.randint(1, most)))
+    table = ([("site", f"{text(3).lower()}/{text(2)}", draw.choice(("allow", "block"))) for _ in range(25)]
+             + [("word", text(2), "block") for _ in range(6)] + [("site", "рф/", "block"), ("word", "é", "block")])
+    table = list({t[1]: t for t in table}.values())
+    rules = url_filter.rules_of(spark.createDataFrame(table * 2, "kind string, text string, verdict string"))
+    assert len(rules) == len(table) and any(not r.words for r in rules)
+    urls = [f"http://{text(4)}/{text(6)}" for _ in range(600)]
+    fitting = 0
+    for r in url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect():
+        fits = [x for x in rules if re.search(x.pattern, r.host + r.path, re.A)]
+        sites = sorted((x for x in fits if x.is_site), key=lambda x: (len(x.name), x.name))
+        fitting += bool(fits)
+        assert (r.rule, r.verdict) == ((sites[-1].name, sites[-1].verdict) if sites else (None, "block" if fits else "allow"))
+    assert 50 < fitting < 600
+
+
 def test_mix_reaches_its_targets(docs, rows, empty):
     weigh = mixing.repeating_weights((5.0, 2.0, 1.0))
     mix = lambda: mixing.mix_sources(docs, weigh, share=1.5, most=2.0).select(

@@ -16,7 +16,7 @@ WORD = "[0-9A-Za-z]+"
 
 @dataclass(frozen=True)
 class Rule:
-    """A regular expression for ``host + path`` and whole words that every match holds."""
+    """A regular expression for ``host + path`` and whole words, in lower case, that every match holds in some case."""
 
     name: str
     verdict: str
@@ -29,12 +29,22 @@ def site_rule(site: str, verdict: str) -> Rule:
     """A rule for a host and all its subdomains, for paths that start as ``site`` does."""
     host, slash, path = site.partition("/")
     whole = re.findall(WORD, host) + re.findall(f"{WORD}(?=[^0-9A-Za-z])", path)
-    return Rule(site, verdict, rf"^([^/]*\.)?{re.escape(host + slash + path)}", tuple(whole), True)
+    return Rule(site, verdict, rf"^([^/]*\.)?{re.escape(host + slash + path)}", tuple(w.lower() for w in whole), True)
 
 
 def word_rule(word: str, verdict: str = "block") -> Rule:
-    """A rule for a word that stands by itself anywhere in the host or path."""
-    return Rule(word, verdict, f"(^|[^0-9A-Za-z]){re.escape(word)}([^0-9A-Za-z]|$)", (word,))
+    """A rule for a word that stands by itself anywhere in the host or path, in capitals or not."""
+    whole = re.findall(f"(?<![0-9A-Za-z]){WORD}(?![0-9A-Za-z])", word)
+    return Rule(word, verdict, f"(?i)(^|[^0-9A-Za-z]){re.escape(word)}([^0-9A-Za-z]|$)", tuple(w.lower() for w in whole))
+
+
+def rules_of(table: DataFrame) -> list[Rule]:
+    """The rules in a table with ``kind`` (site or word), ``text`` and ``verdict``, such as one read from a file.
+
+    The list becomes a constant in the plan, so it has to fit on the driver.
+    """
+    makers = {"site": site_rule, "word": word_rule}
+    return [makers[r["kind"]](r["text"], r["verdict"]) for r in table.select("kind", "text", "verdict").distinct().collect()]
 
 
 def host_of(url: Column) -> Column:
@@ -49,7 +59,9 @@ def path_of(url: Column) -> Column:
 
 
 def _words(address: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(address, F.lit(f"({WORD})"), 1))
+    """An address's words in lower case, and the empty word, under which rules without a word are filed."""
+    lower = F.translate(address, string.ascii_uppercase, string.ascii_lowercase)
+    return F.array_distinct(F.array_append(F.regexp_extract_all(lower, F.lit(f"({WORD})"), 1), F.lit("")))
 
 
 def _index(rules: list[Rule], seen: dict[str, int]) -> tuple[Column, int]:
@@ -57,7 +69,7 @@ def _index(rules: list[Rule], seen: dict[str, int]) -> tuple[Column, int]:
     size = 2 * len(rules) + 1
     buckets: list[list[dict]] = [[] for _ in range(size)]
     for rule in rules:
-        word = min(rule.words, key=lambda w: (seen.get(w, 0), w))
+        word = min(rule.words, key=lambda w: (seen.get(w, 0), w), default="")
         buckets[zlib.crc32(word.encode()) % size].append(
             {"word": word, "pattern": rule.pattern, "rank": len(rule.name) if rule.is_site else -1,
              "name": rule.name, "verdict": rule.verdict})
@@ -70,7 +82,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], otherwise: str = "allow") ->
 
     A first pass counts in how many addresses each of the rules' words occurs, and every rule is
     filed under its rarest.  An address then fetches the rules filed under its own words, and only
-    those run their expressions.  The longest fitting site rule decides and is named in ``rule``.
+    those run their expressions.  Rules that need no ASCII word run on every address.  Words are looked up in lower
+    case; a site rule's path must still fit in its own case.  The longest fitting site rule decides and is named in ``rule``.
     Without one ``rule`` is null, and a fitting word rule decides, else ``otherwise``.  The rule
     list is a constant in the plan, so pages are judged where they are read, with no join.
 

@@ -6,6 +6,7 @@ against the exact sizes the design asks for, and the export against what it wrot
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 import oracle
@@ -180,3 +181,30 @@ def test_strict_scores_publish_all_files_or_none(spark, small_dir, tmp_path):
     assert whole["published"].all() and len(whole) == len(report) - len(listed)
     table = read_current(spark, f"{shared_dir(spark)}/trialspark/tables/positional_scores")
     assert sorted(r["Filename"] for r in table.collect()) == sorted(whole["source_file"])
+
+
+@pytest.mark.parametrize("scale", ["odd_dir", "small_dir"])
+def test_conflict_adaptation_against_plain_python(spark, request, scale):
+    base = request.getfixturevalue(scale)
+    trials = [r for r in stroop.session_trials(spark, base).collect() if r.trial is not None]
+    runs, adapted = {}, {}
+    for r in sorted(trials, key=lambda r: (r.trial, r.row_id)):
+        runs.setdefault((r.session, r.subject), []).append(r)
+    for (session, _), run in runs.items():
+        rts = {}
+        for last, now in zip(run, run[1:]):
+            if (now.rt is not None and now.block is not None and last.block == now.block and last.trial == now.trial - 1
+                    and {last.condition, now.condition} <= {0, 2}):
+                rts.setdefault((last.condition, now.condition), []).append(now.rt)
+        if len(rts) == 4:
+            m = {k: np.mean(v) for k, v in rts.items()}
+            adapted.setdefault(session, []).append((m[0, 2] - m[0, 0], m[2, 2] - m[2, 0]))
+    got = {r.session: r for r in stroop.stroop_conflict_adaptation(spark, base).collect()}
+    assert set(got) == set(adapted) and got
+    for session, effects in adapted.items():
+        x, r = np.array(effects), got[session]
+        change = x[:, 0] - x[:, 1]
+        assert r.n == len(x) and r.df == len(x) - 1
+        want = [*x.mean(axis=0), change.mean(), change.std(ddof=1), change.mean() / change.std(ddof=1) * len(x) ** 0.5]
+        assert np.allclose([r.after_congruent, r.after_incongruent, r.estimate, r.sd, r.statistic], want)
+        assert r.conf_low < r.estimate < r.conf_high

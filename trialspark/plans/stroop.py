@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from trialspark.functions.columns import round_even
 from trialspark.operators.inference import (ICC_COLUMNS, correlation_test, icc_agreement,
@@ -347,8 +348,6 @@ def first_effect_scores(spark: SparkSession, base_dir: str, k: int = 6) -> DataF
     A top-k: each partition keeps its first ``k`` rows before the final merge.
     """
     first = stroop_effect_scores(spark, base_dir).orderBy("subject", "session").limit(k)
-    from pyspark.sql.window import Window
-
     w = Window.orderBy("subject", "session")
     return first.select(F.row_number().over(w).cast("int").alias("rank"),
                         "subject", "session", "effect")
@@ -379,6 +378,35 @@ def stroop_trial_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return trial_pairs(session_trials(spark, base_dir))
 
 
+def stroop_conflict_adaptation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per session, whether the Stroop effect is smaller right after an incongruent trial than after a congruent one.
+
+    A trial counts if it has a reaction time and directly follows another of its block, both congruent or incongruent.  A
+    subject needs such trials of both kinds after both kinds; its adaptation is its effect after congruent trials minus that
+    after incongruent ones.
+    """
+    order = Window.partitionBy("subject", "session").orderBy("trial", "row_id")
+    both = [CONGRUENT, INCONGRUENT]
+    trials = (session_trials(spark, base_dir).filter(F.col("trial").isNotNull())
+              .withColumns({f"last_{c}": F.lag(c).over(order) for c in ("block", "trial", "condition")})
+              .filter((F.col("last_block") == F.col("block")) & (F.col("last_trial") == F.col("trial") - 1)
+                      & F.col("condition").isin(both) & F.col("last_condition").isin(both)))
+    mean = {(last, now): F.avg(F.when((F.col("last_condition") == last) & (F.col("condition") == now), F.col("rt")))
+            for last in both for now in both}
+    after = {last: mean[last, INCONGRUENT] - mean[last, CONGRUENT] for last in both}
+    effects = (trials.groupBy("subject", "session")
+               .agg(after[CONGRUENT].alias("after_congruent"), after[INCONGRUENT].alias("after_incongruent"))
+               .withColumn("adaptation", F.col("after_congruent") - F.col("after_incongruent"))
+               .filter(F.col("adaptation").isNotNull()))
+    means = effects.groupBy("session").agg(F.count(F.lit(1)).alias("n"), F.avg("after_congruent").alias("after_congruent"),
+                                           F.avg("after_incongruent").alias("after_incongruent"),
+                                           F.avg("adaptation").alias("estimate"), F.stddev_samp("adaptation").alias("sd"))
+    tests = t_test(effects, "adaptation", by=["session"])
+    return means.join(tests.drop("estimate", "method", "alternative"), "session", "left").select(
+        "session", "n", "after_congruent", "after_incongruent", "estimate", "sd",
+        "statistic", "df", "p_value", "conf_low", "conf_high")
+
+
 def stroop_pair_row_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
     """All paired trials of the study in one running order, by subject, session and pair.
 
@@ -408,8 +436,6 @@ def paired_split_correlation(spark: SparkSession, base_dir: str, seed: int = HAL
     session and k order) form a couple and leftovers are dropped.  The correlation is over all
     couples of all subjects, and is missing if any difference is missing.
     """
-    from pyspark.sql.window import Window
-
     pairs = trial_pairs(session_trials(spark, base_dir)).withColumn(
         "_pair_id", F.concat_ws(":", "subject", "session", "k"))
     m = F.count(F.lit(1)).over(Window.partitionBy("subject"))

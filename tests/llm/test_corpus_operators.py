@@ -18,6 +18,7 @@ from xxhash import xxh64_intdigest
 
 from trialspark.llm import (boosted_trees, embedding_dedup, line_dedup, mixing, packing, passage_dedup,
                             quality, sharding, simhash, token_counts, unions, url_filter)
+from trialspark.llm.tables import saved
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 SCHEMA = "doc_id long, text string, source string, kept string"
@@ -251,6 +252,23 @@ def test_near_duplicate_vectors(spark):
     assert embedding_dedup.near_duplicate_vectors(vectors.limit(0)).count() == 0
 
 
+def test_leaves_are_split_until_they_keep_their_size(spark):
+    """A small sample cannot place all splits at once, so later rounds split leaves again."""
+    random = np.random.default_rng(3)
+    centres = np.repeat(random.standard_normal((2000, 24)), 3, axis=0)
+    unit = (centres + 0.2 * random.standard_normal(centres.shape)).astype(np.float32)
+    vectors = spark.createDataFrame([(i, "a", v.tolist()) for i, v in enumerate(unit)], "vec_id long, label string, embedding array<float>")
+    points = saved(vectors.select(F.col("vec_id").alias("point"), "label", "embedding"), "points")
+    sizes = [r["count"] for r in embedding_dedup.filed_in_leaves(points, 60, 300).groupBy("leaf").count().collect()]
+    assert max(sizes) <= 60 and sum(sizes) >= 4 * len(unit)
+
+    exact = unit.astype(np.float64) / np.linalg.norm(unit.astype(np.float64), axis=1, keepdims=True)
+    links = (exact @ exact.T >= 0.93).sum(axis=1) - 1
+    found = {r["vec_id"]: r["n_links"] for r in embedding_dedup.near_duplicate_vectors(vectors, leaf=60, sample=300).collect()}
+    assert all(found[i] <= n for i, n in enumerate(links.tolist()))
+    assert sum(found.values()) >= 0.9 * links.sum() > 0
+
+
 def test_vectors_of_each_length_are_compared(spark):
     rows = [(i, [1.0, float(i)], 0) for i in range(5)] + [(10, [1.0, 2.0, 3.0], 1), (11, [1.0, 2.0, 3.1], 1), (12, [1.0, 2.0, 3.0], 0)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import pickle
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialspark.llm.tables import map_batches, saved
+from trialspark.llm.tables import saved
 from trialspark.llm.unions import components, link, map_runs, split_large
 
 #: Trees, and how far beyond a split a vector still goes to both sides.
 TREES, OVERLAP = 4, 0.03
 #: Directions that are tried for each split.
 TRIED = 12
+#: Sampled vectors that a leaf keeps at least, and vectors of a leaf that one task files at once.
+LEAST_SAMPLED, PART = 64, 100_000
 
 
 def _grow(x: np.ndarray, leaf: int, random: np.random.Generator):
@@ -56,8 +61,77 @@ def _unit(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _lengths(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    return np.fromiter(map(len, vectors), np.int64, len(vectors))
+def _runs(keys: np.ndarray) -> list[tuple[int, int]]:
+    """Where each run of equal keys starts and ends."""
+    edges = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True]).tolist()
+    return list(zip(edges, edges[1:]))
+
+
+def filed_in_leaves(points: DataFrame, leaf: int, sample: int) -> DataFrame:
+    """``point`` and ``leaf`` for every leaf that a vector reaches, of rows with ``point``, ``label`` and ``embedding``.
+
+    Each label and vector length starts as one leaf.  In every round, each leaf of over ``leaf`` vectors is split by trees
+    grown on about ``sample`` of its own vectors: ``TREES`` of them in the first round, one later.  Rounds end
+    when no leaf is too large but those that no split can part, such as a dense group.
+
+    Trees are grown in tasks and meet their vectors by a shuffle, so nothing passes through the driver.
+    """
+    waiting = points.select("point", "embedding", F.xxhash64("label", F.size("embedding")).alias("leaf"))
+    settled, trees = [], TREES
+    while True:
+        def grow(table: pa.Table, trees: int = trees) -> dict:
+            leaves, counts = (table.column(c).to_numpy() for c in ("leaf", "count"))
+            out = {"_leaf": [], "parts": [], "trees": []}
+            for a, b in _runs(leaves):
+                unit, random = _unit(table.column("embedding").slice(a, b - a)), np.random.default_rng([5, int(leaves[a]) % 2 ** 64])
+                size = max(int(leaf * (b - a) / counts[a]), min(LEAST_SAMPLED, (b - a) // 4))
+                grown = [_grow(unit, size, random) for _ in range(trees)]
+                if any(grown):
+                    out["_leaf"].append(leaves[a])
+                    out["parts"].append(-(-int(counts[a]) // PART))
+                    out["trees"].append(pickle.dumps(grown))
+            return out
+
+        large = waiting.groupBy(F.col("leaf").alias("_leaf")).count().where(F.col("count") > leaf)
+        chance = F.pmod(F.xxhash64("point", "leaf"), F.lit(1 << 30)) / (1 << 30)
+        chosen = waiting.join(large, F.col("leaf") == F.col("_leaf")).where(chance * F.col("count") < sample)
+        grown = saved(map_runs(chosen.select("leaf", "count", "embedding"), "leaf", "_leaf long, parts int, trees binary", grow), "trees")
+        split = grown.select("_leaf", "parts")
+        settled.append(waiting.join(split, F.col("leaf") == F.col("_leaf"), "left_anti").select("point", "leaf"))
+        if grown.isEmpty():
+            return reduce(DataFrame.union, settled)
+
+        part = F.pmod(F.xxhash64("point"), "parts")
+        rows = (waiting.join(split, F.col("leaf") == F.col("_leaf"))
+                .select(F.xxhash64("leaf", part.cast("int")).alias("run"), "leaf", "point", "embedding", F.lit(None).cast("binary").alias("trees")))
+        heads = (grown.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+                 .select(F.xxhash64("_leaf", "part").alias("run"), F.col("_leaf").alias("leaf"), F.lit(None).cast("long").alias("point"),
+                         F.lit(None).cast(points.schema["embedding"].dataType).alias("embedding"), "trees"))
+        filed = saved(map_runs(rows.union(heads), "run", "leaf long, point long, embedding array<float>, numbers array<int>", _file), "leaves")
+        waiting = (filed.withColumn("number", F.explode("numbers"))
+                   .select("point", "embedding", F.xxhash64("leaf", "number").alias("leaf")))
+        trees = 1
+
+
+def _file(table: pa.Table) -> dict:
+    """The numbers of the leaves that each vector reaches in the trees of its run."""
+    head = table.column("trees").is_valid().to_numpy()
+    rows = np.flatnonzero(~head)
+    numbers: list[list[int]] = [[] for _ in range(len(head))]
+    for a, b in _runs(table.column("run").to_numpy()):
+        at = a + int(head[a:b].argmax())
+        trees = pickle.loads(table.column("trees")[at].as_py())
+        own = np.r_[a:at, at + 1:b]
+        for some in np.array_split(own, -(-len(own) // 10_000) or 1):
+            if len(some):
+                reached: list[list[int]] = [[] for _ in some]
+                number, unit = 0, _unit(table.column("embedding").take(pa.array(some)))
+                for tree in trees:
+                    number = _leaves(tree, unit, np.arange(len(unit)), reached, number)
+                for row, leaves in zip(some.tolist(), reached):
+                    numbers[row] = leaves
+    kept = table.take(pa.array(rows))
+    return {c: kept.column(c).combine_chunks() for c in ("leaf", "point", "embedding")} | {"numbers": [numbers[r] for r in rows.tolist()]}
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, leaf: int = 2000, sample: int = 20_000,
@@ -65,14 +139,15 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, leaf: int =
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for rows with ``vec_id``, ``embedding`` and ``label``.
 
     Vectors of one label and length are linked if their cosine is at least ``least``.  Trees split space by random
-    projections, for each length on its own; a vector near a split goes to both sides.  The trees are fitted to ``sample`` distinct vectors, so
-    that a leaf gets about ``leaf`` rows, and then every vector is filed.  Vectors are compared inside their
+    projections until a leaf holds at most ``leaf`` vectors; a vector near a split goes to both sides (see
+    ``filed_in_leaves``).  Vectors are compared inside their
     leaves only, in double precision, and a pair that meets in several leaves counts in the first.  A leaf
     emits each vector's number of links and a spanning forest, not its pairs.  Leaves of over
     ``most`` vectors are compared in blocks.
 
     Equal vectors are filed once and link with each other.  Vectors that are null, zero, or hold null or
-    non-finite numbers link with nothing, nor do rows without a label or id.
+    non-finite numbers link with nothing, nor do rows without a label or id.  Vectors that share an id share
+    their links.  An empty table gives no rows; extra columns are ignored.
     ``component_id`` is the smallest id reachable; ``kept`` marks the row that has it.
     """
     odd = F.exists("embedding", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
@@ -84,40 +159,16 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, leaf: int =
                    .agg(F.min("vec_id").cast("long").alias("first"), F.count("*").alias("times"),
                         F.first("label").cast("string").alias("label"), F.first("embedding").alias("embedding")), "points")
 
-    chosen = points.orderBy(F.xxhash64("point"), "point").limit(sample).select("embedding").toArrow()["embedding"]
-    share = len(chosen) / max(points.count(), 1)
-    sizes = _lengths(chosen)
-    random = np.random.default_rng(5)
-    trees = {}
-    for size in np.unique(sizes).tolist():
-        x = _unit(chosen.filter(pa.array(sizes == size)))
-        trees[size] = [_grow(x, max(int(leaf * share), 16), random) for _ in range(TREES)]
-
-    def file(batch: pa.RecordBatch) -> dict:
-        into: list[list[int]] = [[] for _ in range(batch.num_rows)]
-        sizes = _lengths(batch.column("embedding"))
-        for size in np.unique(sizes).tolist():
-            rows = np.flatnonzero(sizes == size)
-            number, unit = 0, _unit(batch.column("embedding").take(pa.array(rows)))
-            own: list[list[int]] = [[] for _ in rows]
-            for tree in trees.get(size, [None]):       # a length that the sample lacks is rare
-                number = _leaves(tree, unit, np.arange(len(unit)), own, number)
-            for row, leaves in zip(rows.tolist(), own):
-                into[row] = leaves
-        return {c: batch.column(c) for c in ("first", "times", "label", "embedding")} | {"leaves": into}
-
-    filed = saved(map_batches(points.drop("point"), "first long, times long, label string, "
-                              "embedding array<float>, leaves array<int>", file), "leaves")
-    meeting = (filed.select("*", F.posexplode("leaves").alias("at", "leaf"))
-               .withColumn("group", F.xxhash64("label", F.size("embedding"), "leaf"))
-               .withColumn("earlier", F.slice("leaves", 1, F.col("at"))).drop("leaves", "at", "leaf", "label"))
+    leaves = (filed_in_leaves(points, leaf, sample).groupBy(F.col("point").alias("_point"))
+              .agg(F.sort_array(F.collect_list("leaf")).alias("leaves")))
+    meeting = (points.join(leaves, F.col("point") == F.col("_point"))
+               .select("first", "times", "embedding", "leaves", F.posexplode("leaves").alias("at", "group"))
+               .withColumn("earlier", F.slice("leaves", 1, F.col("at"))).drop("leaves", "at"))
 
     def compare(table: pa.Table) -> dict:
-        groups = table.column("group").to_numpy()
-        edges = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1], True])
         first, times, block = (table.column(c).to_numpy() for c in ("first", "times", "block"))
         counts, parent = np.zeros(len(first), np.int64), np.arange(len(first))
-        for a, b in zip(edges, edges[1:]):
+        for a, b in _runs(table.column("group").to_numpy()):
             if b - a < 2:
                 continue
             unit = _unit(table.column("embedding").slice(a, b - a))

@@ -128,24 +128,26 @@ def repeated_lines(docs: DataFrame, least: float = 0.8, most: int = 2048) -> Dat
 
     Lines end at ``\\n``.  Two are linked if they are equal, or if their sets of nine-character shingles have
     a Jaccard similarity of at least ``least``.  Of each group of linked lines the first stays, in the order
-    of document id and line number.  Lines that agree on a whole band of MinHash minima are
-    candidates; the texts of every connected group of them meet once, and exact similarity decides
-    which are linked.  Groups of over ``most`` lines are dealt out in blocks.
+    of document id and line number.  Lines that agree on a whole band of MinHash minima
+    meet in a bucket, where exact similarity decides which are linked; only these links form groups.  Bands that
+    bring the same lines together share one bucket.  Buckets of over ``most`` lines are dealt out in blocks.
 
     Lines of white space are never removed.  Lines shorter than a shingle have only equal copies.  A null text
     has no lines.  Repeated rows keep the same lines.  Lines are told apart by a 64-bit hash.
     """
     docs = docs.select("doc_id", "text")
-    bands = map_batches(docs, "band long, line long", _banded)
-    lowest = F.min("line").over(Window.partitionBy("band"))
-    groups = components(bands.withColumn("a", lowest).where("a != line").select("a", F.col("line").alias("b")))
+    bucket = Window.partitionBy("band")
+    members = F.xxhash64(*[end(line).over(bucket) for line in ("line", F.xxhash64("line")) for end in (F.min, F.max)])
+    buckets = (map_batches(docs, "band long, line long", _banded)
+               .select(F.col("line").alias("node"), members.alias("group"), F.min("line").over(bucket).alias("low"), F.max("line").over(bucket).alias("high"))
+               .where("low != high").select("node", "group").distinct())
 
     lines = (docs.select(row_key("doc_id", "text").alias("key"), "doc_id",
                          F.posexplode(F.split("text", "\n", -1)).alias("number", "words"))
              .where(F.rlike("words", F.lit(HAS_WORD)))
              .withColumn("line", F.xxhash64("words")))
-    words = (lines.join(groups, F.col("line") == F.col("node"))
-             .groupBy("line", F.col("component").alias("group")).agg(F.min("words").alias("words")))
+    words = (lines.join(buckets, F.col("line") == F.col("node"))
+             .groupBy("line", "group").agg(F.min("words").alias("words")))
     meeting = split_large(saved(words, "lines"), "group", "line", most)
     same = components(map_runs(meeting, "group", "a long, b long", _similar(least)))
 

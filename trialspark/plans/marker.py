@@ -23,7 +23,7 @@ from trialspark.operators.inference import t_test
 from trialspark.operators.outliers import flag_outliers
 from trialspark.operators.reshape import drop_empty_columns, to_wide
 from trialspark.operators.sampling import exact_half_label
-from trialspark.operators.summarize import describe_scores, summarize_cells
+from trialspark.operators.summarize import describe_scores, pearson, summarize_cells
 from trialspark.session import new_run_dir, shared_dir
 from trialspark.sources.bucketed import merge_rows, read_buckets
 from trialspark.sources.csv_io import EXPORT_FORMAT, read_scores_csv, scan_trial_csv
@@ -321,6 +321,38 @@ def marker_outlier_flags(spark: SparkSession, base_dir: str,
                           *[f"flag_{m}" for m in design.measure_names], "deleted")
 
 
+def marker_cleaning_sensitivity(spark: SparkSession, base_dir: str, design: MarkerDesign = DEFAULT_DESIGN,
+                                cleaned: Sequence[str] = ("rt", "overestimation", "error_degrees")) -> DataFrame:
+    """How far each score depends on outlier removal: ``none``, the ``standard`` task rules, or every task (``all_tasks``).
+
+    ``all_tasks`` removes a trial that is an outlier on any of the ``cleaned`` measures.  Flags are set once, before any
+    removal.  ``r_standard`` correlates a score with itself under the standard rules, across run files.
+    """
+    labelled = label_marker_lines(distinct_lines(read_marker_lines(spark, base_dir, design), unit="source_file"), design)
+    flagged = flag_marker_trials(labelled.filter(F.col("task").isNotNull()), design)
+    outlier = F.greatest(*[F.coalesce(F.col(f"flag_{m}"), F.lit(False)) for m in cleaned])
+    removed = {"none": F.lit(False), "standard": F.col("deleted"), "all_tasks": outlier}
+    rules = F.array_compact(F.array(*[F.when(~gone, F.lit(rule)) for rule, gone in removed.items()]))
+    cells = summarize_marker_cells(flagged.withColumn("rule", F.explode(rules)), design, extra_keys=["rule"])
+    scores = cells_to_scores(cells, design, extra_keys=["rule"], count_col="n_rows")
+
+    def under(rule: str, column: str) -> Column:
+        return F.max(F.when(F.col("rule") == rule, F.col(column)))
+
+    per_file = scores.groupBy("source_file", "cell_key", "measure").agg(
+        under("standard", "value").alias("y"),
+        F.array(*[F.struct(F.lit(rule).alias("rule"), under(rule, "n_rows").alias("n_rows"), under(rule, "value").alias("value"))
+                  for rule in removed]).alias("_rules"))
+    values = (per_file.select("cell_key", "measure", "y", F.inline("_rules"))
+              .withColumns({"x": F.when(F.col("y").isNotNull(), F.col("value")), "y": F.when(F.col("value").isNotNull(), F.col("y"))}))
+    varies = [F.max(c) - F.min(c) >= 1e-9 for c in ("x", "y")]
+    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson(F.col("x"), F.col("y"))))
+    return values.groupBy("rule", "cell_key", "measure").agg(
+        F.coalesce(F.sum("n_rows"), F.lit(0)).cast("long").alias("n_rows"), F.count("value").alias("n_files"),
+        F.avg("value").alias("mean_value"), F.stddev_samp("value").alias("sd_value"),
+        F.when((F.count("x") >= 3) & varies[0] & varies[1], r).alias("r_standard"))
+
+
 def marker_file_participant(spark: SparkSession, base_dir: str,
                             design: MarkerDesign = DEFAULT_DESIGN) -> DataFrame:
     """Each file's participant (first line, as stored and trimmed) and a profile of its lines."""

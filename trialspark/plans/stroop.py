@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from trialspark.functions.columns import round_even
+from trialspark.operators.bootstrap import bootstrap_agreement
 from trialspark.operators.inference import (ICC_COLUMNS, correlation_test, icc_agreement,
                                             t_test)
 from trialspark.operators.pooled import fit_pooled
@@ -305,6 +306,15 @@ def retest_icc_average_basis(spark: SparkSession, base_dir: str) -> DataFrame:
     return icc.drop("r0")
 
 
+def retest_bootstrap(spark: SparkSession, base_dir: str, resamples: int = 5000, seed: int = HALF_SEED) -> DataFrame:
+    """Agreement and correlation of the two sessions' effects, with intervals from resampled subjects.
+
+    The intervals assume no normal distribution.  ``icc`` is the coefficient of :func:`retest_icc`, ``pearson`` that of
+    :func:`retest_correlation_test`.
+    """
+    return bootstrap_agreement(retest_wide(spark, base_dir), "subject", "Stroop_T1", "Stroop_T2", resamples, seed)
+
+
 def _long(df: DataFrame, analysis: str, session: Column, statistics: list[str]) -> DataFrame:
     stacked = df.select(session.cast("int").alias("session"),
                         *[F.col(s).cast("double").alias(s) for s in statistics])
@@ -484,6 +494,27 @@ def split_half_by_session(spark: SparkSession, base_dir: str,
                       spec, groups=["session"])
 
 
+def stroop_reliability_by_length(spark: SparkSession, base_dir: str, lengths: tuple[int, ...] = (5, 10, 15, 20),
+                                 permutations: int = PERMUTATIONS, seed: int = HALF_SEED) -> DataFrame:
+    """How well two short tests of the same people agree, by session and trials per condition.
+
+    Only subjects with enough trials for two tests of the greatest length take part, so that all lengths compare
+    the same people.  Each round deals every subject two sets without a common trial and correlates their effects.
+    """
+    trials = _rt_trials(spark, base_dir)
+    sessions = trials.select("session").distinct()
+    found = None
+    for length in lengths:
+        spec = SplitHalfSpec(score="difference", a=CONGRUENT, b=INCONGRUENT, strata_levels=(CONGRUENT, INCONGRUENT),
+                             permutations=permutations, seed=seed, min_per_stratum=2 * max(lengths), take=length)
+        agreement = split_half(trials, ["subject"], "condition", "rt", "row_id", spec, groups=["session"], quantiles=False)
+        rows = sessions.join(agreement, "session", "left").select(
+            "session", F.lit(length).alias("trials_per_condition"), F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+            F.when(F.col("n") >= 3, F.col("splithalf")).alias("reliability"))
+        found = rows if found is None else found.unionByName(rows)
+    return found
+
+
 def split_half_average(spark: SparkSession, base_dir: str,
                        permutations: int = PERMUTATIONS, seed: int = HALF_SEED) -> DataFrame:
     """Split-half reliability of each subject's plain mean RT, per session."""

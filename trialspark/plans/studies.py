@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialspark.functions.columns import parse_session_stamp, utc_month
+from trialspark.operators.sampling import number_all
 from trialspark.operators.summarize import pearson
 from trialspark.plans import marker, positional
 from trialspark.plans.marker import file_first_values, trim_code
@@ -78,6 +79,32 @@ def study_scores_stack(spark: SparkSession, base_dir: str) -> DataFrame:
     return body.unionByName(insight)
 
 
+def scores_of_participants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each participant's mean of every score over all its files of that study."""
+    return (study_scores_stack(spark, base_dir)
+            .withColumn("participant", trim_code(F.col("participant")))
+            .filter((F.col("participant") != "") & F.col("value").isNotNull())
+            .groupBy("participant", "study", "score").agg(F.avg("value").alias("value")))
+
+
+def participant_score_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each participant stands among all others on every score: z score and percentile.
+
+    A percentile counts those below and half of those with the same value.  High values get high percentiles, also on
+    scores where low is better.  Ranks come from positions in one sorted table, so no task holds all participants of a score.
+    """
+    score = ["study", "score"]
+    rounded = scores_of_participants(spark, base_dir).withColumn("_near", F.round("value", 9) + F.lit(0.0))
+    placed = number_all(rounded, [*score, "_near", "participant"], "_place")
+    equal = placed.groupBy(*score, "_near").agg(F.min("_place").alias("_from"), F.count(F.lit(1)).alias("_equal"))
+    whole = placed.groupBy(*score).agg(
+        F.min("_place").alias("_start"), F.count(F.lit(1)).alias("n"), F.avg("value").alias("_mean"),
+        F.when(F.max("_near") > F.min("_near"), F.stddev_samp("value")).alias("_sd"))
+    return placed.join(equal, [*score, "_near"]).join(whole, score).select(
+        "participant", *score, "value", "n", ((F.col("value") - F.col("_mean")) / F.col("_sd")).alias("z"),
+        (100 * (F.col("_from") - F.col("_start") + F.col("_equal") / 2) / F.col("n")).alias("percentile"))
+
+
 def study_score_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation of every two scores over the participants that have both.
 
@@ -86,10 +113,7 @@ def study_score_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     that vary.  A participant has one value per score name, so its pairs are few, and they are
     summed up before they are shuffled.
     """
-    scores = (study_scores_stack(spark, base_dir)
-              .withColumn("participant", trim_code(F.col("participant")))
-              .filter((F.col("participant") != "") & F.col("value").isNotNull())
-              .groupBy("participant", "study", "score").agg(F.avg("value").alias("value")))
+    scores = scores_of_participants(spark, base_dir)
     pair = ["study_a", "score_a", "study_b", "score_b"]
 
     def pairs_of(items):

@@ -73,7 +73,8 @@ def map_runs(df: DataFrame, key: str, schema: str, make: Callable[[pa.Table], di
                 held.append(batch.slice(cut))
         yield from made(held)
 
-    return (df.repartition(wide_enough(df.sparkSession), key).sortWithinPartitions(key)
+    # A join on the same key would stand in for a plain repartition by it, and may split a large key over several tasks.
+    return (df.repartition(wide_enough(df.sparkSession), F.xxhash64(key)).sortWithinPartitions(key)
             .mapInArrow(run, fields))
 
 

@@ -39,7 +39,7 @@ def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def band_keys(lines: list[str]) -> np.ndarray:
-    """A row of ``BANDS`` keys for each line, all of at least ``SHINGLE`` characters."""
+    """A row of ``BANDS`` keys of 48 bits for each line, all of at least ``SHINGLE`` characters."""
     rolled, starts, ends = shingle_hashes(lines)
     rolled = (rolled ^ (rolled >> np.uint64(29))) * _MIX
     shingles = np.append((rolled >> np.uint64(32)).astype(np.uint32), np.uint32(0))
@@ -54,7 +54,7 @@ def band_keys(lines: list[str]) -> np.ndarray:
             key = (key ^ np.minimum.reduceat(turned, edges)[::2]) * _MIX
             key ^= key >> np.uint64(32)
         keys[:, band] = key
-    return keys.view(np.int64)
+    return (keys >> np.uint64(16)).view(np.int64)
 
 
 def _banded(batch: pa.RecordBatch) -> dict:
@@ -138,7 +138,7 @@ def repeated_lines(docs: DataFrame, least: float = 0.8, most: int = 2048) -> Dat
     docs = docs.select("doc_id", "text")
     bucket = Window.partitionBy("band")
     members = F.xxhash64(*[end(line).over(bucket) for line in ("line", F.xxhash64("line")) for end in (F.min, F.max)])
-    buckets = (map_batches(docs, "band long, line long", _banded)
+    buckets = (map_batches(docs, "line long, band long", _banded)
                .select(F.col("line").alias("node"), members.alias("group"), F.min("line").over(bucket).alias("low"), F.max("line").over(bucket).alias("high"))
                .where("low != high").select("node", "group").distinct())
 

@@ -21,6 +21,7 @@ STREAMS = [
     (ARRIVALS, incremental.daily_arrivals),
     (MARKER_LINES, incremental.ingest_marker_lines),
     (SESSION_LINES, incremental.ingest_session_lines),
+    (SESSION_LINES, incremental.incremental_effects),
 ]
 
 

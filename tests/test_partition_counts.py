@@ -19,6 +19,7 @@ SESSION_LINES = ["id row_id", "concat('stroop_S', id % 9, '_', id % 2 + 1, '.csv
 
 STREAMS = [
     (ARRIVALS, incremental.daily_arrivals),
+    (MARKER_LINES, incremental.incremental_marker_scores),
     (MARKER_LINES, incremental.ingest_marker_lines),
     (SESSION_LINES, incremental.ingest_session_lines),
     (SESSION_LINES, incremental.incremental_effects),

@@ -21,6 +21,7 @@ STREAMS = [
     (ARRIVALS, incremental.daily_arrivals),
     (MARKER_LINES, incremental.incremental_marker_scores),
     (MARKER_LINES, incremental.ingest_marker_lines),
+    (SESSION_LINES, incremental.refreshing_retest_report),
     (SESSION_LINES, incremental.ingest_session_lines),
     (SESSION_LINES, incremental.incremental_effects),
 ]

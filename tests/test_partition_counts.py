@@ -1,4 +1,4 @@
-"""Partitions of stream state."""
+"""Partitions of per-file steps and of stream state."""
 
 import glob
 
@@ -6,6 +6,7 @@ import pytest
 
 from trialspark.session import new_run_dir
 from trialspark.plans import marker
+from trialspark.sources.tables import distinct_lines
 from trialspark.streaming import incremental
 
 
@@ -35,6 +36,11 @@ def many_partitions(spark):
     spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_lines_of_files_stay_in_small_partitions(spark, many_partitions):
+    lines = distinct_lines(spark.range(500).selectExpr("id row_id", "concat('f', id) source_file"), unit="source_file")
+    assert lines.rdd.getNumPartitions() == many_partitions
+
+
 @pytest.mark.parametrize("columns,job", STREAMS, ids=[job.__name__ for _, job in STREAMS])
 def test_stream_state_has_no_more_partitions_than_cores(spark, many_partitions, columns, job):
     lines, out = spark.range(300).selectExpr(*columns), new_run_dir(spark, "state-test")

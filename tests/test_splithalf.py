@@ -137,3 +137,39 @@ def test_permutation_blocks_keep_the_draws(monkeypatch, m, order):
     assert whole.shape == (spec.permutations, m)
     assert (np.sort(whole, axis=1) == np.arange(m)).all()
     assert (whole == blocked).all()
+
+
+def _units(n, gaps=0.0, seed=5):
+    """Made-up units of one stratum in random order, as a task gets them."""
+    rng = np.random.default_rng(seed)
+    values = rng.normal(0, 1, (n, 1)) + rng.normal(0, 2, (n, 12))
+    values[rng.random(values.shape) < gaps] = np.nan
+    hashes = rng.integers(-2**63, 2**63 - 1, n)
+    return values, pd.DataFrame({"_uh": np.repeat(hashes, 12), "_stratum": 0, "_rid": np.tile(np.arange(12), n), "_v": values.ravel()})
+
+
+def test_draws_do_not_grow_with_the_units(monkeypatch):
+    from trialspark.operators import splithalf
+
+    draws, blocks = [], splithalf._permutation_blocks
+    monkeypatch.setattr(splithalf, "_permutation_blocks", lambda *a: draws.append(a) or blocks(*a))
+    sums = splithalf._TaskSums(SplitHalfSpec(score="average", strata_levels=(0,), permutations=100, seed=4321), [])
+    sums.add(_units(200)[1])
+    assert next(sums.frames())["n"].eq(200).all() and len(draws) == 1
+
+
+@pytest.mark.parametrize("gaps", [0.0, 0.1])
+def test_shared_halves_agree_with_halves_drawn_for_each_unit(gaps):
+    from trialspark.operators import splithalf
+
+    values, rows = _units(150, gaps)
+    sums = splithalf._TaskSums(SplitHalfSpec(score="average", strata_levels=(0,)), [])
+    sums.add(rows)
+    n, sx, sy, sxx, syy, sxy = next(sums.frames())[splithalf.SUM_COLUMNS].to_numpy(dtype=float).T
+    got = (sxy - sx * sy / n) / np.sqrt((sxx - sx * sx / n) * (syy - sy * sy / n))
+    rng, found = np.random.default_rng(6), []
+    for _ in range(5000):
+        dealt = rng.permuted(values, axis=1)
+        found.append(np.corrcoef(np.nanmean(dealt[:, :6], axis=1), np.nanmean(dealt[:, 6:], axis=1))[0, 1])
+    assert got.mean() == pytest.approx(np.mean(found), abs=0.005)
+    assert np.quantile(got, [0.025, 0.975]) == pytest.approx(np.quantile(found, [0.025, 0.975]), abs=0.01)

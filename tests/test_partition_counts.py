@@ -6,6 +6,7 @@ import pytest
 
 from trialspark.session import new_run_dir
 from trialspark.plans import marker
+from trialspark.sources import tables
 from trialspark.sources.tables import distinct_lines
 from trialspark.streaming import incremental
 
@@ -41,6 +42,12 @@ def test_lines_of_files_stay_in_small_partitions(spark, many_partitions):
     assert lines.rdd.getNumPartitions() == many_partitions
 
 
+def test_partitions_grow_with_the_lines(spark, monkeypatch):
+    monkeypatch.setattr(tables, "LINES_PER_PARTITION", 25, raising=False)
+    lines = distinct_lines(spark.range(500).selectExpr("id row_id", "concat('f', id) source_file"), unit="source_file")
+    assert lines.rdd.getNumPartitions() == 20
+
+
 @pytest.mark.parametrize("columns,job", STREAMS, ids=[job.__name__ for _, job in STREAMS])
 def test_stream_state_has_no_more_partitions_than_cores(spark, many_partitions, columns, job):
     lines, out = spark.range(300).selectExpr(*columns), new_run_dir(spark, "state-test")

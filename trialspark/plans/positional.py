@@ -23,7 +23,7 @@ from trialspark.operators.reshape import to_long
 from trialspark.operators.summarize import summarize_cells
 from trialspark.plans.marker import file_first_values, gated
 from trialspark.session import new_run_dir, shared_dir
-from trialspark.sources.csv_io import EXPORT_FORMAT, read_scores_csv, scan_trial_csv
+from trialspark.sources.csv_io import EXPORT_FORMAT, parsed_once, read_scores_csv, scan_trial_csv
 from trialspark.sources.tables import POSITIONAL_TRIALS, distinct_lines, read_table
 from trialspark.sources.versioned import publish_ordered_files, publish_version
 
@@ -215,7 +215,7 @@ def scores_of_run_files(spark: SparkSession, folder: str, design: PositionalDesi
     A line's place in its file tells its task.  ``Filename`` is the path below the folder.
     """
     columns = [f"`{c}` {kind}" for c, kind in RUN_FILE_COLUMNS.items()]
-    lines = scan_trial_csv(spark, folder, ", ".join(columns)).withColumn("row_id", F.col("row_pos").cast("long"))
+    lines = parsed_once(scan_trial_csv(spark, folder, ", ".join(columns))).withColumn("row_id", F.col("row_pos").cast("long"))
     return to_long(wide_scores(lines, design), ["Filename"], SCORE_COLUMNS, "score", "value")
 
 

@@ -48,6 +48,17 @@ def test_partitions_grow_with_the_lines(spark, monkeypatch):
     assert lines.rdd.getNumPartitions() == 20
 
 
+def test_tasks_read_small_parts_of_a_table(spark, monkeypatch):
+    home, setting = new_run_dir(spark, "split-test"), "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.range(20_000).selectExpr("id row_id", "uuid() source_file").coalesce(1).write.parquet(f"{home}/lines.parquet")
+    monkeypatch.setattr(tables, "BYTES_PER_TASK", 50_000, raising=False)
+    try:
+        assert tables.read_table(spark, home, "lines").rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.set(setting, before)
+
+
 @pytest.mark.parametrize("columns,job", STREAMS, ids=[job.__name__ for _, job in STREAMS])
 def test_stream_state_has_no_more_partitions_than_cores(spark, many_partitions, columns, job):
     lines, out = spark.range(300).selectExpr(*columns), new_run_dir(spark, "state-test")

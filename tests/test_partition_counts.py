@@ -59,6 +59,15 @@ def test_tasks_read_small_parts_of_a_table(spark, monkeypatch):
         spark.conf.set(setting, before)
 
 
+def test_wide_tables_are_made_in_even_partitions(spark, monkeypatch):
+    monkeypatch.setattr(tables, "LINES_PER_PARTITION", 25)
+    scores = spark.range(500).selectExpr("concat('f', id) source_file", "'p' participant", "'OBW - none' cell_key", "'Mean RT' measure",
+                                         "cast(id as double) value", "1 half")
+    assert marker.widen_scores(scores).rdd.getNumPartitions() == 20
+    people = scores.select("source_file", "participant")
+    assert marker.widen_split_scores(scores.drop("participant"), people).rdd.getNumPartitions() == 20
+
+
 @pytest.mark.parametrize("columns,job", STREAMS, ids=[job.__name__ for _, job in STREAMS])
 def test_stream_state_has_no_more_partitions_than_cores(spark, many_partitions, columns, job):
     lines, out = spark.range(300).selectExpr(*columns), new_run_dir(spark, "state-test")
